@@ -10,8 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import os
+import uuid
+
+from strewnfield.plans import analytics as a
+from strewnfield.plans import catalog as c
+from strewnfield.plans import quality as qa
 from strewnfield.plans import questions as q
-from strewnfield.sources import landing, tables
+from strewnfield.plans import run_reports as rr
+from strewnfield.plans import saved_reports as sr
+from strewnfield.session import require_checkpoint_dir
+from strewnfield.sinks import reports as r
+from strewnfield.sources import landing, saved_reports, tables
 
 
 def _records(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -90,3 +100,229 @@ def avg_mass_by_class_year(spark: SparkSession, table_dir: str) -> DataFrame:
 def peak_year_by_class(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per class, the year of highest mean mass."""
     return q.peak_year_by_class(q.avg_mass_by_class_year(_records(spark, table_dir)))
+
+
+# Reports rendered as numbered text lines.
+
+
+def report_count_by_year(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The tab-separated year report."""
+    return r.render_count_by_year(count_by_year(spark, table_dir))
+
+
+def report_count_by_class(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The tab-separated class report."""
+    return r.render_count_by_class(count_by_class(spark, table_dir))
+
+
+def report_avg_mass_by_year(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The per-year mean report in float text."""
+    return r.render_avg_mass_by_year(avg_mass_by_year(spark, table_dir))
+
+
+def report_count_valid_heavy(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The labelled valid-and-heavy count line."""
+    return r.render_count_valid_heavy(count_valid_heavy(spark, table_dir))
+
+
+def report_count_by_year_class(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The pipe-separated year and class report."""
+    return r.render_count_by_year_class(count_by_year_class(spark, table_dir))
+
+
+def report_avg_mass_by_fall_year(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The situation report."""
+    return r.render_avg_mass_by_fall_year(avg_mass_by_fall_year(spark, table_dir))
+
+
+def report_avg_lat_by_year_class(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The joined-key latitude report."""
+    return r.render_avg_lat_by_year_class(avg_lat_by_year_class(spark, table_dir))
+
+
+def report_count_heavy_by_type_class(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The joined-key heavy-landing report."""
+    return r.render_count_heavy_by_type_class(count_heavy_by_type_class(spark, table_dir))
+
+
+def report_class_counts_with_total(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The class counts report ending with its Total line."""
+    return r.render_class_counts_with_total(class_counts_with_total(spark, table_dir))
+
+
+def report_class_share(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The two-decimal class share report."""
+    return r.render_class_share(class_share(spark, table_dir))
+
+
+def report_avg_mass_by_class_year(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The joined-key class-year means report."""
+    return r.render_avg_mass_by_class_year(avg_mass_by_class_year(spark, table_dir))
+
+
+def report_peak_year_by_class(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The three-field peaks report."""
+    return r.render_peak_year_by_class(peak_year_by_class(spark, table_dir))
+
+
+def run_reports(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Write all twelve reports under a fresh folder in the shared checkpoint area."""
+    root = os.path.join(require_checkpoint_dir(spark), f"reports-{uuid.uuid4().hex}")
+    return rr.run_reports(_records(spark, table_dir), root)
+
+
+# Saved reports read back.
+
+
+def read_class_count_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Saved class-count lines as typed rows."""
+    return saved_reports.class_count_lines(tables.report_lines(spark, table_dir))
+
+
+def read_class_year_mean_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Saved class-year mean lines as typed rows."""
+    return saved_reports.class_year_mean_lines(tables.report_lines(spark, table_dir))
+
+
+def class_share_from_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per saved run, each class's share of the run's recorded total."""
+    return sr.class_share_from_report(tables.report_lines(spark, table_dir))
+
+
+def peak_year_from_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per saved run and class, the year of the highest saved mean."""
+    return sr.peak_year_from_report(tables.report_lines(spark, table_dir))
+
+
+# Per-class and per-year analytics.
+
+
+def class_mass_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Counts and mass statistics per trimmed class."""
+    return a.class_mass_summary(_records(spark, table_dir))
+
+
+def median_mass_by_class(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Exact lower median mass per trimmed class."""
+    return a.median_mass_by_class(_records(spark, table_dir))
+
+
+def approx_mass_quantiles_by_class(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Sketch-based 50/90/99th percentile masses per trimmed class."""
+    return a.approx_mass_quantiles_by_class(_records(spark, table_dir))
+
+
+def distinct_ids_by_class(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Exact distinct ids per trimmed class."""
+    return a.distinct_ids_by_class(_records(spark, table_dir))
+
+
+def approx_distinct_ids_by_class(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Estimated distinct ids per trimmed class."""
+    return a.approx_distinct_ids_by_class(_records(spark, table_dir))
+
+
+def top_classes_by_year(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The three most frequent classes of each year."""
+    return a.top_classes_by_year(_records(spark, table_dir))
+
+
+def heaviest_landings_by_class(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The five heaviest records of each class."""
+    return a.heaviest_landings_by_class(_records(spark, table_dir))
+
+
+def fell_found_by_class(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Fell, found and other fall statuses per class."""
+    return a.fell_found_by_class(_records(spark, table_dir))
+
+
+def class_share_by_year(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each class's share of its year."""
+    return a.class_share_by_year(_records(spark, table_dir))
+
+
+def cumulative_count_by_class_year(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Running landing totals per class over its years."""
+    return a.cumulative_count_by_class_year(_records(spark, table_dir))
+
+
+def mass_magnitude_histogram(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Records per class and order of magnitude of mass."""
+    return a.mass_magnitude_histogram(_records(spark, table_dir))
+
+
+def latitude_band_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Records per ten-degree latitude band and fall status."""
+    return a.latitude_band_counts(_records(spark, table_dir))
+
+
+def heavy_share_by_class(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Share of heavy records per class."""
+    return a.heavy_share_by_class(_records(spark, table_dir))
+
+
+def peak_count_year_by_class(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per class, the year with the most records."""
+    return a.peak_count_year_by_class(_records(spark, table_dir))
+
+
+def year_class_rollup(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Counts per year and class with subtotals and a grand total."""
+    return a.year_class_rollup(_records(spark, table_dir))
+
+
+# Data quality.
+
+
+def measure_parse_errors(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Numeric fields whose text is present but not a usable number."""
+    return qa.measure_parse_errors(_raw_records(spark, table_dir))
+
+
+def export_file_audit(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Line quality counts per delivered export file."""
+    return qa.export_file_audit(tables.landing_lines(spark, table_dir), tables.export_files(spark, table_dir))
+
+
+def geolocation_mismatch(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Records whose GeoLocation text disagrees with their coordinates."""
+    return qa.geolocation_mismatch(_records(spark, table_dir))
+
+
+def coordinate_anomalies(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Records with impossible or placeholder coordinates."""
+    return qa.coordinate_anomalies(_records(spark, table_dir))
+
+
+def duplicate_records(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Record ids repeated across lines, versions and files."""
+    return qa.duplicate_records(_raw_records(spark, table_dir))
+
+
+def redelivered_files(spark: SparkSession, table_dir: str) -> DataFrame:
+    """File names delivered more than once, and whether their content agrees."""
+    return qa.redelivered_files(tables.landing_lines(spark, table_dir), tables.export_files(spark, table_dir))
+
+
+def unicode_name_variants(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Names that differ only in Unicode composition."""
+    return qa.unicode_name_variants(_records(spark, table_dir))
+
+
+def class_spelling_variants(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Classes written several ways that differ by edge white space or case."""
+    return qa.class_spelling_variants(_records(spark, table_dir))
+
+
+# The merged current catalog.
+
+
+def latest_landings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One row per record id: its most recently exported version."""
+    return c.latest_landings(_raw_records(spark, table_dir), tables.export_files(spark, table_dir))
+
+
+def current_count_by_class(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Ids per trimmed class in the current catalog."""
+    return c.current_count_by_class(latest_landings(spark, table_dir))
