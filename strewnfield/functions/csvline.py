@@ -17,6 +17,26 @@ from pyspark.sql import functions as F
 FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
+# One field as written: quoted (doubled quotes inside) or up to the next comma.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,]*+)'
+# A line whose every field is empty or an empty quoted field.
+BLANK_LINE_PATTERN = r'^(?:"")?(?:,(?:"")?)*$'
+# A header line: first field 'name' and fifth field 'mass (g)', quoted or not.
+HEADER_LINE_PATTERN = (
+    r'^(?:name|"name"),' + _FIELD + "," + _FIELD + "," + _FIELD + r',(?:mass \(g\)|"mass \(g\)")(?:,|$)'
+)
+
+
+def is_blank_line(line: Column) -> Column:
+    """True when no field of ``line`` holds any text."""
+    return line.rlike(BLANK_LINE_PATTERN)
+
+
+def is_header_line(line: Column) -> Column:
+    """True for a catalog header line, wherever it occurs in a file."""
+    return line.rlike(HEADER_LINE_PATTERN)
+
+
 def split_fields(line: Column) -> Column:
     """Array of the raw field texts of ``line``, quotes still in place."""
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
@@ -35,7 +55,11 @@ def empty_to_null(field: Column) -> Column:
 
 
 def last_filled_position(fields: Column) -> Column:
-    """1-based position of the last non-empty field after unquoting; 0 if none."""
+    """1-based position of the last non-empty field after unquoting; 0 if none.
+
+    Uses a higher-order function; callers that already hold the first fields
+    use it only for lines with more fields than that.
+    """
     return F.coalesce(
         F.array_max(F.transform(fields, lambda x, i: F.when(unquote(x) != "", i + 1).otherwise(0))),
         F.lit(0),

@@ -27,11 +27,12 @@ def finite_or_null(value: Column) -> Column:
 
 
 def parse_decimal(text: Column) -> Column:
-    """Finite double from decimal text without surrounding white space, else NULL."""
-    stripped = strip_control(text)
-    return finite_or_null(
-        F.when(stripped.rlike(DECIMAL_PATTERN), stripped.try_cast("double"))
-    )
+    """Finite double from decimal text without surrounding white space, else NULL.
+
+    Strips first; when the stripped text is already a column, call
+    :func:`parse_decimal_strict` on it to avoid stripping twice.
+    """
+    return parse_decimal_strict(strip_control(text))
 
 
 def parse_long(text: Column) -> Column:
@@ -40,5 +41,6 @@ def parse_long(text: Column) -> Column:
 
 
 def parse_decimal_strict(text: Column) -> Column:
-    """Like :func:`parse_decimal` but without stripping; for report values."""
-    return finite_or_null(F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double")))
+    """Finite double from decimal text taken as it is, else NULL."""
+    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    return F.when(F.abs(value) < F.lit(_INF), value)

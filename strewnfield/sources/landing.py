@@ -19,8 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strewnfield.functions.csvline import field_at, last_filled_position, split_fields
-from strewnfield.functions.numbers import parse_decimal, parse_long
+from strewnfield.functions.csvline import (
+    field_at,
+    is_blank_line,
+    is_header_line,
+    last_filled_position,
+    split_fields,
+)
+from strewnfield.functions.numbers import parse_decimal_strict, parse_long
+from strewnfield.functions.text import strip_control
 
 # The ten catalog fields in file order, as column names of the raw table.
 RAW_FIELDS = (
@@ -35,9 +42,6 @@ RAW_FIELDS = (
     "reclong",
     "geolocation",
 )
-# Header line values that identify a header wherever it occurs.
-HEADER_NAME = "name"
-HEADER_MASS = "mass (g)"
 
 # The raw table: the ten fields as nullable strings.
 RAW_SCHEMA = T.StructType([T.StructField(name, T.StringType(), True) for name in RAW_FIELDS])
@@ -68,41 +72,79 @@ def raw(name: str) -> Column:
     return F.col(f"raw_{name}")
 
 
+def _width(fields: Column) -> Column:
+    """n_fields from the ten raw field columns, the full array only past ten fields."""
+    first_ten = F.greatest(
+        F.lit(0), *[F.when(raw(name).isNotNull(), F.lit(i + 1)) for i, name in enumerate(RAW_FIELDS)]
+    )
+    return F.when(F.size(fields) > len(RAW_FIELDS), last_filled_position(fields)).otherwise(first_ten)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line with its raw fields, typed values and line kind.
 
     Keeps all columns of ``lines`` except ``line`` and adds ``raw_<field>``
-    for the ten fields, ``n_fields``, the typed ``id``, ``mass_g``,
-    ``reclat``, ``reclong`` and the flags ``is_header`` and ``is_blank``.
+    for the ten fields, ``n_fields``, the typed ``name, id, nametype,
+    recclass, mass_g, fall, year, reclat, reclong, geolocation`` and the flags
+    ``is_header`` and ``is_blank``.
+
+    The split runs once per line. The parsed rows pass through a one-row
+    ``explode``: a filter written on parsed columns then stays above the
+    parse instead of being pushed below it, where it would run the split
+    again inside the filter.
     """
     keep = [c for c in lines.columns if c != "line"]
-    # The split runs once per line; later projections read the array.
-    split = lines.select(*keep, split_fields(F.col("line")).alias("_fields"))
+    line = F.col("line")
+    split = lines.select(
+        *keep,
+        split_fields(line).alias("_fields"),
+        is_header_line(line).alias("is_header"),
+        is_blank_line(line).alias("is_blank"),
+    )
     fields = F.col("_fields")
-    raw_cols = [field_at(fields, i).alias(f"raw_{name}") for i, name in enumerate(RAW_FIELDS)]
-    spread = split.select(*keep, *raw_cols, last_filled_position(fields).cast("int").alias("n_fields"))
-    return spread.select(
+    spread = split.select(
         *keep,
+        "is_header",
+        "is_blank",
+        "_fields",
+        *[field_at(fields, i).alias(f"raw_{name}") for i, name in enumerate(RAW_FIELDS)],
+    )
+    stripped = spread.select(
+        *keep,
+        "is_header",
+        "is_blank",
+        *[raw(name) for name in RAW_FIELDS],
+        _width(fields).cast("int").alias("n_fields"),
+        *[strip_control(raw(name)).alias(f"_s_{name}") for name in ("mass", "reclat", "reclong")],
+    )
+    typed = F.struct(
+        *[F.col(c) for c in keep],
         *[raw(name) for name in RAW_FIELDS],
-        "n_fields",
+        F.col("n_fields"),
         raw("name").alias("name"),
         parse_long(raw("id")).alias("id"),
         raw("nametype").alias("nametype"),
         raw("recclass").alias("recclass"),
-        parse_decimal(raw("mass")).alias("mass_g"),
+        parse_decimal_strict(F.col("_s_mass")).alias("mass_g"),
         raw("fall").alias("fall"),
         raw("year").alias("year"),
-        parse_decimal(raw("reclat")).alias("reclat"),
-        parse_decimal(raw("reclong")).alias("reclong"),
+        parse_decimal_strict(F.col("_s_reclat")).alias("reclat"),
+        parse_decimal_strict(F.col("_s_reclong")).alias("reclong"),
         raw("geolocation").alias("geolocation"),
-        (raw("name").eqNullSafe(HEADER_NAME) & raw("mass").eqNullSafe(HEADER_MASS)).alias("is_header"),
-        (F.col("n_fields") == 0).alias("is_blank"),
+        F.col("is_header"),
+        F.col("is_blank"),
     )
+    return stripped.select(F.explode(F.array(typed)).alias("_r")).select("_r.*")
 
 
 def landing_records(lines: DataFrame) -> DataFrame:
-    """Parsed lines without headers and blank lines, raw texts still attached."""
-    return parse_lines(lines).filter(~F.col("is_header") & ~F.col("is_blank"))
+    """Parsed lines without headers and blank lines, raw texts still attached.
+
+    Header and blank lines are recognised on the line text before the split,
+    so the filter is one pattern match per line at the scan.
+    """
+    line = F.col("line")
+    return parse_lines(lines.filter(~is_header_line(line) & ~is_blank_line(line)))
 
 
 def ingest_landings(lines: DataFrame) -> DataFrame:
