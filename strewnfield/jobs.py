@@ -326,3 +326,76 @@ def latest_landings(spark: SparkSession, table_dir: str) -> DataFrame:
 def current_count_by_class(spark: SparkSession, table_dir: str) -> DataFrame:
     """Ids per trimmed class in the current catalog."""
     return c.current_count_by_class(latest_landings(spark, table_dir))
+
+
+# Streaming jobs: consume every available line once, then return the table.
+
+
+def _stream_folders(spark: SparkSession, job: str) -> tuple[str, str]:
+    root = os.path.join(require_checkpoint_dir(spark), f"{job}-{uuid.uuid4().hex}")
+    return os.path.join(root, "table"), os.path.join(root, "checkpoint")
+
+
+def _line_stream(spark: SparkSession, table_dir: str) -> DataFrame:
+    from strewnfield.streaming import landing_stream
+
+    return landing_stream.parquet_line_stream(spark, tables.table_path(table_dir, tables.LANDING_LINES))
+
+
+def stream_ingest_landings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Typed records appended by the streaming ingest after the stream is consumed."""
+    from strewnfield.streaming import landing_stream
+
+    out, ck = _stream_folders(spark, "stream_ingest_landings")
+    landing_stream.start_ingest(_line_stream(spark, table_dir), out, ck, available_now=True).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def stream_rejected_masses(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The streaming mass quarantine after the stream is consumed."""
+    from strewnfield.streaming import landing_stream
+
+    out, ck = _stream_folders(spark, "stream_rejected_masses")
+    landing_stream.start_rejected_masses(_line_stream(spark, table_dir), out, ck, available_now=True).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def _stream_counts(spark: SparkSession, table_dir: str, which: str) -> DataFrame:
+    from strewnfield.streaming import landing_stream
+
+    out, ck = _stream_folders(spark, f"stream_{which}")
+    landing_stream.start_running_counts(
+        _line_stream(spark, table_dir), which, out, ck, available_now=True
+    ).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def stream_count_by_year(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Running per-year counts after the stream is consumed."""
+    return _stream_counts(spark, table_dir, "count_by_year")
+
+
+def stream_count_by_class(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Running per-class counts after the stream is consumed."""
+    return _stream_counts(spark, table_dir, "count_by_class")
+
+
+def stream_count_valid_heavy(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Running valid-and-heavy count after the stream is consumed."""
+    return _stream_counts(spark, table_dir, "count_valid_heavy")
+
+
+def stream_latest_landings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The catalog upserted from the line stream after it is consumed."""
+    from strewnfield.streaming import landing_stream
+
+    out, ck = _stream_folders(spark, "stream_latest_landings")
+    landing_stream.start_latest_landings(
+        _line_stream(spark, table_dir), tables.export_files(spark, table_dir), out, ck, available_now=True
+    ).awaitTermination()
+    return landing_stream.read_catalog(spark, out)
+
+
+def late_export_files(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Export files overtaken by files exported after them."""
+    return qa.late_export_files(tables.export_files(spark, table_dir))
