@@ -5,7 +5,8 @@ Here the rows are range-partitioned and sorted, each partition counts its
 rows, and a row's number is the count of all earlier partitions plus its
 position in its own partition. The sorted rows are checkpointed first, so
 partition membership cannot change between the counting pass and the
-numbering pass (and an executor loss recomputes nothing upstream).
+numbering pass (and an executor loss recomputes nothing upstream). Report
+inputs are aggregated results, so both checkpoints are small.
 """
 
 from __future__ import annotations
@@ -22,8 +23,11 @@ def number_rows(df: DataFrame, order: Sequence[Column], out_col: str = "line_no"
     """Add a 1-based ``out_col`` following ``order`` (ascending UTF-8 bytes for text)."""
     spark = df.sparkSession
     require_checkpoint_dir(spark)
+    # The input is written once, so the range sampling and the sorted pass
+    # both read it instead of re-running the plan that produced it.
     ordered = (
-        df.orderBy(*order)
+        df.checkpoint(eager=True)
+        .orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)

@@ -19,9 +19,24 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread_narrow_input(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer splits than cores.
+
+    A table stored as one large Parquet row group is read by a single task;
+    the per-line parse that follows is CPU-bound, so the rows are dealt out
+    round-robin first. Inputs with at least as many splits as the session's
+    default parallelism (every large table) are returned unchanged, so no
+    shuffle of raw input happens at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def landing_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every text line of every delivered export file."""
-    return read_table(spark, base_dir, LANDING_LINES)
+    return spread_narrow_input(read_table(spark, base_dir, LANDING_LINES))
 
 
 def export_files(spark: SparkSession, base_dir: str) -> DataFrame:
