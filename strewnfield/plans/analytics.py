@@ -69,10 +69,16 @@ def approx_mass_quantiles_by_class(records: DataFrame) -> DataFrame:
 
 
 def distinct_ids_by_class(records: DataFrame) -> DataFrame:
-    """Lines and exact distinct record ids per class (width >= 4, id present)."""
+    """Lines and exact distinct record ids per class (width >= 4, id present).
+
+    Two aggregations: lines per (class, id), shuffled on both columns, then
+    per class. A class holding most rows is spread over many tasks by its ids
+    instead of sending all its distinct ids to one task.
+    """
     admitted = _trimmed(require_present(require_fields(records, 4), "id").select("recclass", "id"))
-    return admitted.groupBy("recclass").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.countDistinct("id").alias("n_ids")
+    per_id = admitted.groupBy("recclass", "id").agg(F.count(F.lit(1)).alias("_lines"))
+    return per_id.groupBy("recclass").agg(
+        F.sum("_lines").cast("bigint").alias("n_lines"), F.count(F.lit(1)).alias("n_ids")
     )
 
 

@@ -60,13 +60,20 @@ def run_reports(
     threshold_g: float = q.DEFAULT_THRESHOLD_G,
     decimal_mark: str = ".",
     year_files: int = 1,
+    materialize: bool = True,
 ) -> DataFrame:
     """Write the twelve reports of ``records`` under ``output_root``.
 
+    With ``materialize`` the typed records are checkpointed first, so the
+    twelve reports read them instead of parsing the lines twelve times; pass
+    ``False`` when ``records`` is already a stored table.
+
     Returns ``(report, n_lines)`` for the reports written. Raises
     ``ReportRunError`` after attempting all of them if any failed.
     """
     spark = records.sparkSession
+    if materialize:
+        records = records.checkpoint(eager=True)
     specs = report_specs(year_files)
     written: dict[str, int] = {}
     failures: dict[str, BaseException] = {}

@@ -118,7 +118,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         *[strip_control(raw(name)).alias(f"_s_{name}") for name in ("mass", "reclat", "reclong")],
     )
     typed = F.struct(
-        *[F.col(c) for c in keep],
         *[raw(name) for name in RAW_FIELDS],
         F.col("n_fields"),
         raw("name").alias("name"),
@@ -134,7 +133,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.col("is_header"),
         F.col("is_blank"),
     )
-    return stripped.select(F.explode(F.array(typed)).alias("_r")).select("_r.*")
+    # Pass-through columns stay outside the struct so the scan can drop them.
+    return stripped.select(*keep, F.explode(F.array(typed)).alias("_r")).select(*keep, "_r.*")
 
 
 def landing_records(lines: DataFrame) -> DataFrame:
