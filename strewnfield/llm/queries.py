@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strewnfield.llm.packing import pack_sequences, token_pieces
+from strewnfield.llm.simhash import near_duplicates
+from strewnfield.llm.syncmers import compare_with_edits
 from strewnfield.llm.token_files import read_token_files, write_token_files
 from strewnfield.session import require_checkpoint_dir
 
@@ -47,3 +49,13 @@ def token_file_documents(spark: SparkSession, table_dir: str, tokenizer_dir: str
     files = write_token_files(_table(spark, table_dir, "documents"), _tokenizer_path(tokenizer_dir), 0, folder)
     n_tokens = F.floor(F.octet_length("ids") / 4)
     return read_token_files(files).select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    return near_duplicates(_table(spark, table_dir, "documents"), shingle_words=3, max_bits=3)
+
+
+def document_fingerprints(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Syncmer fingerprint of every document, and its likeness to an edited and to the next text."""
+    return compare_with_edits(_table(spark, table_dir, "documents"))
