@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strewnfield.llm.packing import pack_sequences, token_pieces
+from strewnfield.llm.quality import ACCEPT, train_quality
+from strewnfield.llm.sharding import shard_rows
 from strewnfield.llm.simhash import near_duplicates
 from strewnfield.llm.syncmers import compare_with_edits
 from strewnfield.llm.token_files import read_token_files, write_token_files
@@ -59,3 +61,29 @@ def near_duplicate_documents(spark: SparkSession, table_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, table_dir: str) -> DataFrame:
     """Syncmer fingerprint of every document, and its likeness to an edited and to the next text."""
     return compare_with_edits(_table(spark, table_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from four fifths of the labels.
+
+    ``doc_id, held_out, score, predicted``; ids of the remaining fifth are held out.
+    """
+    documents = _table(spark, table_dir, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+    model = train_quality(documents, _table(spark, table_dir, "labels").where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= ACCEPT).cast("int"))
+
+
+def sharded_documents(spark: SparkSession, table_dir: str, shards: int = 40) -> DataFrame:
+    """Deal all documents into shards of near equal bytes; equal texts stay together.
+
+    ``doc_id, size, text_crc32, law, shard, slot, grown_shard``; a size is the
+    text's bytes and 16 for the rest of the record.
+    """
+    text = F.coalesce("text", F.lit(""))
+    rows = _table(spark, table_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_hash")
+    )
+    dealt = shard_rows(rows, F.col("text_hash"), F.col("size"), shards)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
