@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strewnfield.llm.mixing import DOMAINS, mixed_documents
 from strewnfield.llm.packing import pack_sequences, token_pieces
 from strewnfield.llm.quality import ACCEPT, train_quality
 from strewnfield.llm.sharding import shard_rows
@@ -87,3 +88,17 @@ def sharded_documents(spark: SparkSession, table_dir: str, shards: int = 40) ->
     )
     dealt = shard_rows(rows, F.col("text_hash"), F.col("size"), shards)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+#: Shares of the tokens of a training mix.
+MIX = {"clean": 0.98, "low quality": 0.01, "toxic": 0.01}
+
+
+def document_rates(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How often to use each document so that clean, poor and toxic text have their target shares.
+
+    ``doc_id, tokens, clean, low_quality, toxic, rate, copies``.
+    """
+    mixed = mixed_documents(_table(spark, table_dir, "documents"), _table(spark, table_dir, "labels"), MIX)
+    shares = (F.col("domains")[i].alias(domain.replace(" ", "_")) for i, domain in enumerate(DOMAINS))
+    return mixed.select("doc_id", "tokens", *shares, "rate", "copies")
