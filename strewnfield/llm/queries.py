@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from strewnfield.llm.mixing import DOMAINS, mixed_documents
 from strewnfield.llm.packing import pack_sequences, token_pieces
 from strewnfield.llm.quality import ACCEPT, train_quality
+from strewnfield.llm.secret_scan import find_secrets, train_forest
 from strewnfield.llm.sharding import shard_rows
 from strewnfield.llm.simhash import near_duplicates
 from strewnfield.llm.syncmers import compare_with_edits
@@ -102,3 +103,13 @@ def document_rates(spark: SparkSession, table_dir: str) -> DataFrame:
     mixed = mixed_documents(_table(spark, table_dir, "documents"), _table(spark, table_dir, "labels"), MIX)
     shares = (F.col("domains")[i].alias(domain.replace(" ", "_")) for i, domain in enumerate(DOMAINS))
     return mixed.select("doc_id", "tokens", *shares, "rate", "copies")
+
+
+def secret_findings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Secrets in all documents: where each begins, how long it is, and a hash instead of the value.
+
+    ``doc_id, start, length, value_sha256, score``.
+    """
+    documents = _table(spark, table_dir, "documents")
+    found = find_secrets(documents, train_forest(documents, F.col("source")), "source")
+    return found.select("doc_id", "start", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"), "score")
