@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strewnfield.llm.license_scan import find_licenses, train_licenses
 from strewnfield.llm.mixing import DOMAINS, mixed_documents
 from strewnfield.llm.packing import pack_sequences, token_pieces
 from strewnfield.llm.quality import ACCEPT, train_quality
@@ -113,3 +114,9 @@ def secret_findings(spark: SparkSession, table_dir: str) -> DataFrame:
     documents = _table(spark, table_dir, "documents")
     found = find_secrets(documents, train_forest(documents, F.col("source")), "source")
     return found.select("doc_id", "start", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"), "score")
+
+
+def license_paragraphs(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Paragraphs of all documents that speak of licensing, with their licence family."""
+    documents = _table(spark, table_dir, "documents")
+    return find_licenses(documents, train_licenses(documents))
