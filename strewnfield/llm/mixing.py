@@ -117,11 +117,12 @@ def _rate(domains: Column, steps: Sequence[Sequence[float]]) -> Column:
     return F.aggregate(taken, F.lit(1.0), take)
 
 
-def fit_rates(scored: DataFrame, weights: Mapping[str, float], max_steps: int = 12, tolerance: float = 1e-3) -> list[list[float]]:
+def fit_rates(scored: DataFrame, weights: Mapping[str, float], most: float = 1.0, max_steps: int = 12, tolerance: float = 1e-3) -> list[list[float]]:
     """Gradient steps towards target weights of ``DOMAINS``, for ``tokens, domains`` rows.
 
-    The target total is the largest at which the domain that is scarcest for its
-    weight needs no repetition.
+    The target total is the largest at which no leading domain (of at least half
+    the greatest weight) needs repetition. A smaller domain that has too few
+    tokens for its weight is repeated up to ``most`` times.
     """
     share = [F.col("domains")[i] for i in range(len(DOMAINS))]
     pairs = [(i, j) for i in range(len(share)) for j in range(i, len(share))]
@@ -131,12 +132,18 @@ def fit_rates(scored: DataFrame, weights: Mapping[str, float], max_steps: int =
     curve = np.zeros((len(share), len(share)))
     for (i, j), value in zip(pairs, sums[len(share) :]):
         curve[i, j] = curve[j, i] = value
-    wanted = np.array([weights.get(domain, 0.0) for domain in DOMAINS]) / sum(weights.values())
     expected = np.array(sums[: len(share)])
+    # A domain whose tokens are only the doubts about other domains' documents takes no part.
+    real = curve.diagonal() > 0.5 * expected
+    curve, wanted = curve * real * real[:, None], real * [weights.get(domain, 0.0) for domain in DOMAINS]
+    if not wanted.any():
+        return []
+    wanted = wanted / wanted.sum()
     total = min(e / w for e, w in zip(expected, wanted) if w >= max(wanted) / 2)
+    goal = np.minimum(total * wanted, most * expected)
     inverse, steps = np.linalg.pinv(curve, rcond=1e-9), []
     while len(steps) < max_steps:
-        excess = expected - total * wanted
+        excess = real * (expected - goal)
         if np.abs(excess).max() <= tolerance * total:
             break
         steps.append([float(x) for x in inverse @ excess])
