@@ -16,6 +16,7 @@ from strewnfield.llm.license_scan import find_licenses, train_licenses
 from strewnfield.llm.mixing import DOMAINS, mixed_documents
 from strewnfield.llm.packing import pack_sequences, token_pieces
 from strewnfield.llm.quality import ACCEPT, train_quality
+from strewnfield.llm.search import build_index, top_matches
 from strewnfield.llm.secret_scan import find_secrets, train_forest
 from strewnfield.llm.sharding import shard_rows
 from strewnfield.llm.simhash import near_duplicates
@@ -120,3 +121,13 @@ def license_paragraphs(spark: SparkSession, table_dir: str) -> DataFrame:
     """Paragraphs of all documents that speak of licensing, with their licence family."""
     documents = _table(spark, table_dir, "documents")
     return find_licenses(documents, train_licenses(documents))
+
+
+def similar_documents(spark: SparkSession, table_dir: str, k: int = 5) -> DataFrame:
+    """The best matches of every hundredth document (ids divisible by 100) among all documents.
+
+    ``query_id, rank, doc_id, score``; a document usually finds itself first.
+    """
+    documents = _table(spark, table_dir, "documents")
+    queries = documents.where("doc_id % 100 = 0").select(F.col("doc_id").alias("query_id"), "text")
+    return top_matches(build_index(documents), queries, k)
