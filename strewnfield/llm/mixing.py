@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from strewnfield.session import require_checkpoint_dir
 
 DOMAINS = ("clean", "low quality", "toxic")
-#: Words to learn for each domain, and the share of its labelled documents that must have them.
-CUES, CUE_SHARE = 400, 0.005
+#: Words to learn for each domain, and the labelled documents that must have them, as share and number.
+CUES, CUE_SHARE, CUE_DOCUMENTS = 400, 0.005, 4
 
 
 def domain_of(quality: Column, toxic: Column) -> Column:
@@ -66,7 +66,7 @@ def _learn_cues(known: DataFrame) -> tuple[tuple[str, ...], ...]:
     learnt = []
     for i, own in enumerate(share[1:], 1):
         others = F.greatest(*(other for j, other in enumerate(share) if j != i))
-        typical = tokens.where(own > 10 * others + CUE_SHARE).orderBy(own.desc(), "cue").limit(CUES)
+        typical = tokens.where((own > 10 * others + CUE_SHARE) & (F.col(f"n{i}") >= CUE_DOCUMENTS)).orderBy(own.desc(), "cue").limit(CUES)
         learnt.append(tuple(row.cue for row in typical.collect()))
     return tuple(learnt)
 
@@ -152,7 +152,7 @@ def fit_rates(scored: DataFrame, weights: Mapping[str, float], most: float = 1.0
     return steps
 
 
-def mixed_documents(documents: DataFrame, labels: DataFrame, weights: Mapping[str, float], whole: float = 0.1) -> DataFrame:
+def mixed_documents(documents: DataFrame, labels: DataFrame, weights: Mapping[str, float], whole: float = 0.25) -> DataFrame:
     """Add ``tokens, domains, rate`` and ``copies`` to documents (``doc_id, text``).
 
     ``copies`` is how often to use a document: the rate's whole part, and once

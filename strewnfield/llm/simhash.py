@@ -133,7 +133,7 @@ def _linked(max_bits: int):
             # All groups but the last are complete.
             changes = np.flatnonzero(np.any(rows[:, 1:] != rows[-1, 1:], axis=1))
             cut = changes[-1] + 1 if len(changes) else 0
-            if waiting and (cut or np.any(waiting[-1][-1, 1:] != rows[0, 1:])):
+            if cut or (waiting and np.any(waiting[-1][-1, 1:] != rows[0, 1:])):
                 yield links(np.concatenate([*waiting, rows[:cut]]))
                 waiting = []
             waiting.append(rows[cut:])
