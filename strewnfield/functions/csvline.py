@@ -1,9 +1,9 @@
 """Split one CSV text line into fields, as column expressions.
 
-A field is either enclosed in double quotes (commas inside do not split it,
-and a doubled quote stands for one quote) or runs up to the next comma. The
-split stays inside the JVM: one regular-expression scan per line, so it runs
-in whole-stage code generation next to the filters that follow it.
+Commas inside double quotes do not split, wherever in a field the quotes stand.
+A field that is quoted as a whole loses its quotes and its doubled quotes become
+one; any other field is kept as written. The split stays inside the JVM: one
+regular-expression scan per line.
 """
 
 from __future__ import annotations
@@ -12,29 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Every field is matched together with the comma before it; a comma is put in
-# front of the line so that the first field has one too. Possessive
-# quantifiers keep the scan linear on fields thousands of characters long.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
-
-
-# One field as written: quoted (doubled quotes inside) or up to the next comma.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,]*+)'
-# A line whose every field is empty or an empty quoted field.
-BLANK_LINE_PATTERN = r'^(?:"")?(?:,(?:"")?)*$'
-# A header line: first field 'name' and fifth field 'mass (g)', quoted or not.
-HEADER_LINE_PATTERN = (
-    r'^(?:name|"name"),' + _FIELD + "," + _FIELD + "," + _FIELD + r',(?:mass \(g\)|"mass \(g\)")(?:,|$)'
-)
-
-
-def is_blank_line(line: Column) -> Column:
-    """True when no field of ``line`` holds any text."""
-    return line.rlike(BLANK_LINE_PATTERN)
-
-
-def is_header_line(line: Column) -> Column:
-    """True for a catalog header line, wherever it occurs in a file."""
-    return line.rlike(HEADER_LINE_PATTERN)
+# front of the line so that the first field has one too. Possessive quantifiers
+# keep the scan linear, and free of recursion, on very long fields and lines.
+FIELD_PATTERN = r',((?:[^",]++|"[^"]*+"|")*+)'
+# A field that is enclosed in quotes as a whole.
+QUOTED_PATTERN = r'^"(?:[^"]++|"")*+"$'
 
 
 def split_fields(line: Column) -> Column:
@@ -44,7 +26,7 @@ def split_fields(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Drop enclosing double quotes and turn doubled quotes into one."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    quoted = field.startswith('"') & field.rlike(QUOTED_PATTERN)
     inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, inner).otherwise(field)
 

@@ -325,7 +325,8 @@ def latest_landings(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def current_count_by_class(spark: SparkSession, table_dir: str) -> DataFrame:
     """Ids per trimmed class in the current catalog."""
-    return c.current_count_by_class(latest_landings(spark, table_dir))
+    files = tables.export_files(spark, table_dir)
+    return c.current_count_by_class(c.latest_landings(_raw_records(spark, table_dir), files, fields=["recclass"]))
 
 
 # Streaming jobs: consume every available line once, then return the table.

@@ -5,20 +5,21 @@ buffer, so a class holding a third of all rows would sit in one task's
 memory. This operator finds the r-th smallest value of each group by radix
 selection instead:
 
-1. Each double is mapped to a 64-bit integer with the same order (sign,
-   exponent and mantissa, rebuilt with exact power-of-two arithmetic).
-2. Four rounds each take the next 16 bits of that key: count rows per
-   (group, 16-bit digit) among the rows still matching the group's prefix,
-   then walk the digit counts in order to the digit holding rank r.
-
-Every round is a hash aggregate with map-side combining whose output has at
-most 65,536 rows per group, and the per-group state is one row per group.
-The keyed rows are checkpointed once, so the four rounds re-read a compact
-(group, key) table instead of re-running the upstream plan.
+1. Rows are counted per group and distinct value, and each value is mapped to a
+   64-bit integer with the same order (sign, exponent and mantissa, rebuilt with
+   exact power-of-two arithmetic).
+2. Four rounds each take the next 16 bits of that key: add up the counts per
+   (group, prefix found so far, 16-bit digit), then walk the digits in order to
+   the one holding rank r.
+
+From the second round on, counts are matched by group and prefix, so even then
+no shuffle brings a group together. Each walk sees at most 65,536 digits.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,6 +57,38 @@ def _prefix(key: Column, level: int) -> Column:
     return F.shiftright(key, 64 - _DIGIT_BITS * level)
 
 
+def exact_ranks(df: DataFrame, groups: Sequence[str], value_col: str, ranks: Mapping[str, Column], count_col: str = "n") -> DataFrame:
+    """Per group: the row count and the values at several ranks.
+
+    ``ranks`` maps an output column to a 1-based rank, an expression over the
+    group's count (column ``count_col``). Values must be non-NULL finite doubles;
+    NULL groups are groups like any other.
+    """
+    require_checkpoint_dir(df.sparkSession)
+    counts = (
+        df.groupBy(F.struct(*groups).alias("_g"), F.col(value_col).alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_cnt"))
+        .withColumn("_key", order_key(F.col("_v")))
+        .checkpoint(eager=True)
+    )
+    wanted = F.inline(F.array(*[F.struct(F.lit(name).alias("_name"), rank.cast("bigint").alias("_left")) for name, rank in ranks.items()]))
+    state = counts.groupBy("_g").agg(F.sum("_cnt").alias(count_col)).select("_g", count_col, wanted)
+    state = state.withColumn("_prefix", F.lit(0).cast("bigint"))
+    for level in range(_ROUNDS):
+        rows = counts.withColumn("_prefix", _prefix(F.col("_key"), level) if level else F.lit(0).cast("bigint"))
+        if level:
+            rows = rows.join(state.select("_g", "_prefix").distinct(), ["_g", "_prefix"], "left_semi")
+        digits = rows.groupBy("_g", "_prefix", _digit(F.col("_key"), level).alias("_d")).agg(F.sum("_cnt").alias("_cnt"), F.min("_v").alias("_val"))
+        walk = Window.partitionBy("_g", "_prefix").orderBy("_d").rowsBetween(Window.unboundedPreceding, 0)
+        digits = digits.withColumn("_cum", F.sum("_cnt").over(walk))
+        before = F.col("_cum") - F.col("_cnt")
+        picked = digits.join(state.drop("_val"), ["_g", "_prefix"]).where((before < F.col("_left")) & (F.col("_left") <= F.col("_cum")))
+        next_prefix = F.col("_d") if level == 0 else F.shiftleft(F.col("_prefix"), _DIGIT_BITS) + F.col("_d")
+        state = picked.select("_g", count_col, "_name", (F.col("_left") - before).alias("_left"), next_prefix.alias("_prefix"), "_val").checkpoint(eager=True)
+    found = [F.max(F.when(F.col("_name") == name, F.col("_val"))).alias(name) for name in ranks]
+    return state.groupBy("_g", count_col).agg(*found).select("_g.*", count_col, *ranks)
+
+
 def exact_rank_value(
     df: DataFrame,
     group_col: str,
@@ -64,45 +97,6 @@ def exact_rank_value(
     count_col: str = "n",
     rank: Column | None = None,
 ) -> DataFrame:
-    """Per group: the row count and the ``rank``-th smallest value (1-based).
-
-    ``rank`` is an expression over the group's count ``k`` (column
-    ``count_col``); the default is the lower median, ceil(k/2). Values must be
-    non-NULL finite doubles; NULL groups are groups like any other.
-    """
-    require_checkpoint_dir(df.sparkSession)
-    keyed = df.select(F.col(group_col).alias("_g"), F.col(value_col).alias("_v")).withColumn(
-        "_key", order_key(F.col("_v"))
-    ).checkpoint(eager=True)
-    k = F.col(count_col)
-    target = rank if rank is not None else F.ceil(k / 2)
-    state = (
-        keyed.groupBy("_g")
-        .agg(F.count(F.lit(1)).alias(count_col))
-        .select("_g", count_col, target.cast("bigint").alias("_left"), F.lit(0).cast("bigint").alias("_prefix"))
-    )
-    for level in range(_ROUNDS):
-        prefixes = state.select(F.col("_g").alias("_sg"), "_prefix")
-        rows = keyed.join(prefixes, F.col("_g").eqNullSafe(F.col("_sg"))).drop("_sg")
-        if level > 0:
-            rows = rows.filter(_prefix(F.col("_key"), level) == F.col("_prefix"))
-        last = level == _ROUNDS - 1
-        aggs = [F.count(F.lit(1)).alias("_cnt")] + ([F.min("_v").alias("_val")] if last else [])
-        digits = rows.groupBy("_g", _digit(F.col("_key"), level).alias("_d")).agg(*aggs)
-        walk = Window.partitionBy("_g").orderBy("_d").rowsBetween(Window.unboundedPreceding, 0)
-        digits = digits.withColumn("_cum", F.sum("_cnt").over(walk))
-        groups = state.withColumnRenamed("_g", "_sg")
-        picked = digits.join(groups, F.col("_g").eqNullSafe(F.col("_sg"))).drop("_sg").filter(
-            (F.col("_cum") - F.col("_cnt") < F.col("_left")) & (F.col("_left") <= F.col("_cum"))
-        )
-        next_prefix = F.col("_d") if level == 0 else F.shiftleft(F.col("_prefix"), _DIGIT_BITS) + F.col("_d")
-        cols = [
-            "_g",
-            count_col,
-            (F.col("_left") - (F.col("_cum") - F.col("_cnt"))).alias("_left"),
-            next_prefix.alias("_prefix"),
-        ]
-        if last:
-            cols.append(F.col("_val"))
-        state = picked.select(*cols).checkpoint(eager=True)
-    return state.select(F.col("_g").alias(group_col), F.col(count_col), F.col("_val").alias(out_col))
+    """Per group: the row count and one value, by default the lower median."""
+    wanted = rank if rank is not None else F.ceil(F.col(count_col) / 2)
+    return exact_ranks(df, [group_col], value_col, {out_col: wanted}, count_col)

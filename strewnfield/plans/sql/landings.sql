@@ -37,8 +37,8 @@ FROM (
       FROM (
         SELECT line_id, file_id, byte_offset,
                list_transform(
-                 regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
-                 lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                 regexp_extract_all(',' || line, ',((?:[^",]|"[^"]*"|")*)', 1),
+                 lambda x: CASE WHEN regexp_full_match(x, '"([^"]|"")*"')
                                 THEN replace(x[2:length(x) - 1], '""', '"') ELSE x END) AS u
         FROM landing_lines
       ) AS split

@@ -21,8 +21,6 @@ from pyspark.sql import types as T
 
 from strewnfield.functions.csvline import (
     field_at,
-    is_blank_line,
-    is_header_line,
     last_filled_position,
     split_fields,
 )
@@ -43,9 +41,6 @@ RAW_FIELDS = (
     "geolocation",
 )
 
-# The raw table: the ten fields as nullable strings.
-RAW_SCHEMA = T.StructType([T.StructField(name, T.StringType(), True) for name in RAW_FIELDS])
-
 # The typed records every landing job reads.
 LANDINGS_SCHEMA = T.StructType(
     [
@@ -88,63 +83,35 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     recclass, mass_g, fall, year, reclat, reclong, geolocation`` and the flags
     ``is_header`` and ``is_blank``.
 
-    The split runs once per line. The parsed rows pass through a one-row
-    ``explode``: a filter written on parsed columns then stays above the
-    parse instead of being pushed below it, where it would run the split
-    again inside the filter.
+    Only the split fields pass through a one-row ``explode``: filters written on
+    parsed columns then stay above the split instead of repeating it, and values
+    that a job does not read are never parsed.
     """
     keep = [c for c in lines.columns if c != "line"]
-    line = F.col("line")
-    split = lines.select(
-        *keep,
-        split_fields(line).alias("_fields"),
-        is_header_line(line).alias("is_header"),
-        is_blank_line(line).alias("is_blank"),
-    )
     fields = F.col("_fields")
-    spread = split.select(
-        *keep,
-        "is_header",
-        "is_blank",
-        "_fields",
-        *[field_at(fields, i).alias(f"raw_{name}") for i, name in enumerate(RAW_FIELDS)],
+    split = lines.select(*keep, F.explode(F.array(split_fields(F.col("line")))).alias("_fields"))
+    texts = split.select(
+        *keep, "_fields", *[field_at(fields, i).alias(f"raw_{name}") for i, name in enumerate(RAW_FIELDS)]
     )
-    stripped = spread.select(
+    measured = texts.select(*keep, *map(raw, RAW_FIELDS), _width(fields).cast("int").alias("n_fields"))
+    header = (raw("name") == "name") & (raw("mass") == "mass (g)")
+    measures = {"mass": "mass_g", "reclat": "reclat", "reclong": "reclong"}
+    typed = {name: raw(name).alias(name) for name in RAW_FIELDS}
+    typed |= {name: parse_decimal_strict(strip_control(raw(name))).alias(to) for name, to in measures.items()}
+    typed["id"] = parse_long(raw("id")).alias("id")
+    return measured.select(
         *keep,
-        "is_header",
-        "is_blank",
-        *[raw(name) for name in RAW_FIELDS],
-        _width(fields).cast("int").alias("n_fields"),
-        *[strip_control(raw(name)).alias(f"_s_{name}") for name in ("mass", "reclat", "reclong")],
-    )
-    typed = F.struct(
-        *[raw(name) for name in RAW_FIELDS],
-        F.col("n_fields"),
-        raw("name").alias("name"),
-        parse_long(raw("id")).alias("id"),
-        raw("nametype").alias("nametype"),
-        raw("recclass").alias("recclass"),
-        parse_decimal_strict(F.col("_s_mass")).alias("mass_g"),
-        raw("fall").alias("fall"),
-        raw("year").alias("year"),
-        parse_decimal_strict(F.col("_s_reclat")).alias("reclat"),
-        parse_decimal_strict(F.col("_s_reclong")).alias("reclong"),
-        raw("geolocation").alias("geolocation"),
-        F.col("is_header"),
-        F.col("is_blank"),
+        *map(raw, RAW_FIELDS),
+        "n_fields",
+        *typed.values(),
+        F.coalesce(header, F.lit(False)).alias("is_header"),
+        (F.col("n_fields") == 0).alias("is_blank"),
     )
-    # Pass-through columns stay outside the struct so the scan can drop them.
-    return stripped.select(*keep, F.explode(F.array(typed)).alias("_r")).select(*keep, "_r.*")
 
 
 def landing_records(lines: DataFrame) -> DataFrame:
-    """Parsed lines without headers and blank lines, raw texts still attached.
-
-    Header and blank lines are recognised on the line text before the split,
-    so the filter is one pattern match per line at the scan.
-    """
-    line = F.col("line")
-    return parse_lines(lines.filter(~is_header_line(line) & ~is_blank_line(line)))
+    """Parsed lines without headers and blank lines, raw texts still attached."""
+    return parse_lines(lines).where("NOT is_header AND NOT is_blank")
 
 
 def ingest_landings(lines: DataFrame) -> DataFrame:
@@ -156,13 +123,6 @@ def ingest_landings(lines: DataFrame) -> DataFrame:
     return landing_records(lines).select(*LANDING_COLUMNS)
 
 
-def raw_landings(lines: DataFrame) -> DataFrame:
-    """The ten raw fields of each non-header, non-blank line as strings."""
-    return landing_records(lines).select(
-        "line_id", "file_id", *[raw(name).alias(name) for name in RAW_FIELDS], "n_fields"
-    )
-
-
 def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the CSV export files under ``path``, shaped like the line table.
 
