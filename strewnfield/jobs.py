@@ -2,8 +2,8 @@
 
 ``table_dir`` is a folder holding the catalog tables as Parquet
 (``landing_lines.parquet``, ``export_files.parquet``, ``report_lines.parquet``).
-Each job reads the whole tables it needs and returns its result lazily;
-nothing is collected to the driver.
+Each job reads the whole tables it needs. Reports, exact quantiles, late files
+and streams run Spark jobs when called; the other results are lazy.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import uuid
 
 from strewnfield.plans import analytics as a
 from strewnfield.plans import catalog as c
+from strewnfield.plans import changes as ch
 from strewnfield.plans import quality as qa
 from strewnfield.plans import questions as q
 from strewnfield.plans import run_reports as rr
@@ -57,9 +58,9 @@ def avg_mass_by_year(spark: SparkSession, table_dir: str) -> DataFrame:
     return q.avg_mass_by_year(_records(spark, table_dir))
 
 
-def count_valid_heavy(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Valid landings over one kilogram."""
-    return q.count_valid_heavy(_records(spark, table_dir))
+def count_valid_heavy(spark: SparkSession, table_dir: str, threshold_g: float = q.DEFAULT_THRESHOLD_G) -> DataFrame:
+    """Valid landings heavier than the threshold."""
+    return q.count_valid_heavy(_records(spark, table_dir), threshold_g)
 
 
 def count_by_year_class(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -77,9 +78,9 @@ def avg_lat_by_year_class(spark: SparkSession, table_dir: str) -> DataFrame:
     return q.avg_lat_by_year_class(_records(spark, table_dir))
 
 
-def count_heavy_by_type_class(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Landings over one kilogram per name type and class."""
-    return q.count_heavy_by_type_class(_records(spark, table_dir))
+def count_heavy_by_type_class(spark: SparkSession, table_dir: str, threshold_g: float = q.DEFAULT_THRESHOLD_G) -> DataFrame:
+    """Landings heavier than the threshold per name type and class."""
+    return q.count_heavy_by_type_class(_records(spark, table_dir), threshold_g)
 
 
 def class_counts_with_total(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -150,9 +151,9 @@ def report_class_counts_with_total(spark: SparkSession, table_dir: str) -> DataF
     return r.render_class_counts_with_total(class_counts_with_total(spark, table_dir))
 
 
-def report_class_share(spark: SparkSession, table_dir: str) -> DataFrame:
+def report_class_share(spark: SparkSession, table_dir: str, decimal_mark: str = ".") -> DataFrame:
     """The two-decimal class share report."""
-    return r.render_class_share(class_share(spark, table_dir))
+    return r.render_class_share(class_share(spark, table_dir), decimal_mark)
 
 
 def report_avg_mass_by_class_year(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -165,10 +166,12 @@ def report_peak_year_by_class(spark: SparkSession, table_dir: str) -> DataFrame:
     return r.render_peak_year_by_class(peak_year_by_class(spark, table_dir))
 
 
-def run_reports(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Write all twelve reports under a fresh folder in the shared checkpoint area."""
-    root = os.path.join(require_checkpoint_dir(spark), f"reports-{uuid.uuid4().hex}")
-    return rr.run_reports(_records(spark, table_dir), root)
+def run_reports(
+    spark: SparkSession, table_dir: str, output_root: str | None = None, threshold_g: float = q.DEFAULT_THRESHOLD_G, decimal_mark: str = ".", year_files: int = 1
+) -> DataFrame:
+    """Write all twelve reports under ``output_root``, by default a new folder in the shared checkpoint area."""
+    root = output_root or os.path.join(require_checkpoint_dir(spark), f"reports-{uuid.uuid4().hex}")
+    return rr.run_reports(_records(spark, table_dir), root, threshold_g, decimal_mark, year_files)
 
 
 # Saved reports read back.
@@ -392,7 +395,7 @@ def stream_latest_landings(spark: SparkSession, table_dir: str) -> DataFrame:
 
     out, ck = _stream_folders(spark, "stream_latest_landings")
     landing_stream.start_latest_landings(
-        _line_stream(spark, table_dir), tables.export_files(spark, table_dir), out, ck, available_now=True
+        _line_stream(spark, table_dir), lambda session: tables.export_files(session, table_dir), out, ck, available_now=True
     ).awaitTermination()
     return landing_stream.read_catalog(spark, out)
 
@@ -400,3 +403,22 @@ def stream_latest_landings(spark: SparkSession, table_dir: str) -> DataFrame:
 def late_export_files(spark: SparkSession, table_dir: str) -> DataFrame:
     """Export files overtaken by files exported after them."""
     return qa.late_export_files(tables.export_files(spark, table_dir))
+
+
+# Changes over time and between files.
+
+
+def mass_quantiles_by_class_year(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Exact quartiles of landing mass per trimmed class and year."""
+    return ch.mass_quantiles_by_class_year(_records(spark, table_dir))
+
+
+def revision_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Fields that changed between consecutive exported versions of each record."""
+    return ch.revision_history(_raw_records(spark, table_dir), tables.export_files(spark, table_dir))
+
+
+def file_class_drift(spark: SparkSession, table_dir: str, threshold: float = 1.0) -> DataFrame:
+    """Per export file, classes whose share is far from that in the merged catalog."""
+    catalog = c.latest_landings(_raw_records(spark, table_dir), tables.export_files(spark, table_dir), fields=["recclass"])
+    return ch.file_class_drift(_records(spark, table_dir), catalog, threshold)

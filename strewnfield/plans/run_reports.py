@@ -9,13 +9,17 @@ ends with ``ReportRunError`` if any of them failed.
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from strewnfield.plans import questions as q
+from strewnfield.session import require_checkpoint_dir
 from strewnfield.sinks import reports as r
+from strewnfield.sinks.versions import remove_folder
 
 OVERWRITE = "overwrite"
 REFUSE = "errorifexists"
@@ -64,23 +68,30 @@ def run_reports(
 ) -> DataFrame:
     """Write the twelve reports of ``records`` under ``output_root``.
 
-    With ``materialize`` the typed records are checkpointed first, so the
-    twelve reports read them instead of parsing the lines twelve times; pass
-    ``False`` when ``records`` is already a stored table.
+    With ``materialize`` the typed records are first stored as Parquet in the
+    shared checkpoint folder, so that each report reads just its columns; that
+    table is removed at the end. Pass ``False`` when ``records`` is already a
+    stored table.
 
     Returns ``(report, n_lines)`` for the reports written. Raises
     ``ReportRunError`` after attempting all of them if any failed.
     """
     spark = records.sparkSession
     if materialize:
-        records = records.checkpoint(eager=True)
+        stored = f"{require_checkpoint_dir(spark)}/records-{uuid.uuid4().hex}"
+        records.write.parquet(stored)
+        try:
+            return run_reports(spark.read.parquet(stored), output_root, threshold_g, decimal_mark, year_files, False)
+        finally:
+            remove_folder(spark, stored)
     specs = report_specs(year_files)
     written: dict[str, int] = {}
     failures: dict[str, BaseException] = {}
 
-    def emit(name: str, lines: DataFrame) -> bool:
+    def emit(name: str, build: Callable[[], DataFrame]) -> bool:
         spec = specs[name]
         try:
+            lines = build()
             r.write_report(lines, os.path.join(output_root, spec.folder), spec.mode, spec.num_files)
             written[name] = lines.count()
             return True
@@ -103,26 +114,26 @@ def run_reports(
          lambda: r.render_count_heavy_by_type_class(q.count_heavy_by_type_class(records, threshold_g))),
     ]
     for name, build in single_stage:
-        try:
-            lines = build()
-        except Exception as err:
-            failures[name] = err
-            continue
-        emit(name, lines)
-
-    # Two-stage jobs: the first stage's table is checkpointed so the second
-    # stage reads exactly what was written, and runs only if that succeeded.
-    counts = q.class_counts_with_total(records).checkpoint(eager=True)
-    if emit("report_class_counts_with_total", r.render_class_counts_with_total(counts)):
-        emit("report_class_share", r.render_class_share(q.class_share(counts), decimal_mark))
-    else:
-        failures["report_class_share"] = RuntimeError("counts stage failed")
-
-    means = q.avg_mass_by_class_year(records).checkpoint(eager=True)
-    if emit("report_avg_mass_by_class_year", r.render_avg_mass_by_class_year(means)):
-        emit("report_peak_year_by_class", r.render_peak_year_by_class(q.peak_year_by_class(means)))
-    else:
-        failures["report_peak_year_by_class"] = RuntimeError("means stage failed")
+        emit(name, build)
+
+    # The second stage reads exactly what the first one wrote, and only if it did.
+    stages = [
+        ("report_class_counts_with_total", q.class_counts_with_total, r.render_class_counts_with_total,
+         "report_class_share", lambda counts: r.render_class_share(q.class_share(counts), decimal_mark)),
+        ("report_avg_mass_by_class_year", q.avg_mass_by_class_year, r.render_avg_mass_by_class_year,
+         "report_peak_year_by_class", lambda means: r.render_peak_year_by_class(q.peak_year_by_class(means))),
+    ]
+    for first, compute, render, second, finish in stages:
+        results: list[DataFrame] = []
+
+        def first_stage() -> DataFrame:
+            results.append(compute(records).checkpoint(eager=True))
+            return render(results[0])
+
+        if emit(first, first_stage):
+            emit(second, lambda: finish(results[0]))
+        else:
+            failures[second] = RuntimeError(f"{first} failed")
 
     if failures:
         raise ReportRunError(failures)

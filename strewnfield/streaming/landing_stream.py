@@ -10,24 +10,24 @@ left off.
   whose commit log makes every batch appear exactly once.
 - Running counts are streaming aggregations: the counts live in the
   checkpointed state store and each batch rewrites the small result table.
-- The current catalog keeps the newest version per id in state and merges
-  the ids a batch changed into a Parquet table partitioned by id bucket,
-  rewriting only the buckets that batch touched.
+- The current catalog holds no streaming state: each batch is reduced to one
+  version per id and merged into the stored catalog. The catalog is written
+  anew by every batch, so choose a trigger interval that suits its size.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strewnfield.plans import catalog as cat
 from strewnfield.plans import questions as q
+from strewnfield.sinks.versions import VersionedTables
 from strewnfield.sources import landing
 
-# Buckets of the streamed catalog table; a batch rewrites only those it touches.
-CATALOG_BUCKETS = 64
-
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -110,55 +110,34 @@ def start_running_counts(
     )
 
 
-def _bucket(id_col):
-    return F.pmod(F.xxhash64(id_col), F.lit(CATALOG_BUCKETS)).cast("int")
-
-
-def _merge_changed(catalog_path: str):
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        incoming = changed.withColumn("bucket", _bucket(F.col("id")))
-        try:
-            stored = spark.read.parquet(catalog_path)
-            touched = incoming.select("bucket").distinct()
-            current = stored.join(touched, "bucket", "left_semi").drop("bucket")
-            merged = cat.merge_into_catalog(current, incoming.drop("bucket"))
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            merged = cat.merge_into_catalog(incoming.drop("bucket").limit(0), incoming.drop("bucket"))
-        # Materialise before overwriting the buckets it was read from.
-        merged = merged.withColumn("bucket", _bucket(F.col("id"))).checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(catalog_path)
-        )
-
-    return merge
-
-
 def start_latest_landings(
-    lines: DataFrame, files: DataFrame, catalog_path: str, checkpoint: str, available_now: bool = False
+    lines: DataFrame,
+    files: Callable[[SparkSession], DataFrame],
+    catalog_path: str,
+    checkpoint: str,
+    available_now: bool = False,
 ) -> StreamingQuery:
     """Upsert arriving versions into the catalog at ``catalog_path``, newest per id.
 
-    The newest version per id is a streaming ``max`` over the version order,
-    so a late file's older version never wins; each batch hands only the ids
-    whose newest version changed to the merge.
+    ``files`` reads the table of delivered files; it is called for every batch.
+    Lines of a file that is not in it yet wait beside the catalog and are taken
+    up by the first batch after it is. A batch that runs again changes nothing.
     """
-    records = landing.landing_records(lines)
-    versions = cat.versions(records, files)
-    newest = cat.newest_per_id(versions)
-    return (
-        _writer(newest, checkpoint, available_now)
-        .outputMode("update")
-        .foreachBatch(_merge_changed(catalog_path))
-        .start()
-    )
+    store = VersionedTables(catalog_path)
+    columns = ["line_id", "file_id", "byte_offset", "line"]
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        delivered = files(spark).select("file_id", "exported_at")
+        waiting, stored = store.read(spark, "waiting"), store.read(spark, "catalog")
+        arrived = batch.select(columns) if waiting is None else batch.select(columns).union(waiting.select(columns)).distinct()
+        versions = cat.versions(landing.landing_records(arrived), delivered)
+        merged = cat.newest_per_id(versions) if stored is None else cat.merge_into_catalog(stored, versions)
+        store.replace(spark, {"waiting": arrived.join(delivered, "file_id", "left_anti").select(columns), "catalog": merged})
+
+    return _writer(lines, checkpoint, available_now).foreachBatch(merge).start()
 
 
 def read_catalog(spark: SparkSession, catalog_path: str) -> DataFrame:
     """The streamed catalog with the columns of ``latest_landings``."""
-    return spark.read.parquet(catalog_path).select(*cat.CATALOG_COLUMNS)
+    return VersionedTables(catalog_path).read(spark, "catalog").select(*cat.CATALOG_COLUMNS)

@@ -49,7 +49,7 @@ def test_stop_and_restart_gives_batch_results(spark, data_root, scratch_dir):
             ls.start_ingest(stream, out["records"], ck["records"], available_now=True),
             ls.start_rejected_masses(stream, out["rejected"], ck["rejected"], available_now=True),
             ls.start_running_counts(stream, "count_by_year", out["years"], ck["years"], available_now=True),
-            ls.start_latest_landings(stream, files, out["catalog"], ck["catalog"], available_now=True),
+            ls.start_latest_landings(stream, lambda session: tables.export_files(session, table_dir), out["catalog"], ck["catalog"], available_now=True),
         ]
         for query in queries:
             query.awaitTermination()
