@@ -54,10 +54,10 @@ def parquet_line_stream(spark: SparkSession, path: str, max_files_per_trigger: i
 
 def csv_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of export lines from CSV files that appear in ``folder``."""
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return landing.lines_from_text(reader.load(folder))
+    return landing.lines_of_files(reader.load(folder))
 
 
 def _writer(df: DataFrame, checkpoint: str, available_now: bool):
@@ -71,6 +71,18 @@ def start_ingest(lines: DataFrame, out_path: str, checkpoint: str, available_now
     return _writer(records, checkpoint, available_now).format("parquet").outputMode("append").start(out_path)
 
 
+def ingest_export_folder(spark: SparkSession, folder: str, out_path: str, checkpoint: str) -> DataFrame:
+    """Take in the CSV files that were added to ``folder`` since the last run.
+
+    Appends typed records with ``file_id`` and ``byte_offset`` to the table
+    ``out_path`` and returns it whole. ``checkpoint`` remembers the files.
+    """
+    records = landing.landing_records(csv_line_stream(spark, folder))
+    columns = ["file_id", "byte_offset", *(c for c in landing.LANDING_COLUMNS if c not in ("line_id", "file_id"))]
+    _writer(records.select(columns), checkpoint, True).format("parquet").outputMode("append").start(out_path).awaitTermination()
+    return spark.read.schema(records.select(columns).schema).parquet(out_path)
+
+
 def start_rejected_masses(
     lines: DataFrame, out_path: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
