@@ -21,11 +21,6 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 _INF = float("inf")
 
 
-def finite_or_null(value: Column) -> Column:
-    """NULL for NaN and infinities, the value otherwise."""
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(_INF)), value)
-
-
 def parse_decimal(text: Column) -> Column:
     """Finite double from decimal text without surrounding white space, else NULL.
 

@@ -8,10 +8,11 @@ and streams run Spark jobs when called; the other results are lazy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import os
 import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from strewnfield.plans import analytics as a
 from strewnfield.plans import catalog as c
@@ -121,9 +122,9 @@ def report_avg_mass_by_year(spark: SparkSession, table_dir: str) -> DataFrame:
     return r.render_avg_mass_by_year(avg_mass_by_year(spark, table_dir))
 
 
-def report_count_valid_heavy(spark: SparkSession, table_dir: str) -> DataFrame:
+def report_count_valid_heavy(spark: SparkSession, table_dir: str, threshold_g: float = q.DEFAULT_THRESHOLD_G) -> DataFrame:
     """The labelled valid-and-heavy count line."""
-    return r.render_count_valid_heavy(count_valid_heavy(spark, table_dir))
+    return r.render_count_valid_heavy(count_valid_heavy(spark, table_dir, threshold_g))
 
 
 def report_count_by_year_class(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -141,9 +142,9 @@ def report_avg_lat_by_year_class(spark: SparkSession, table_dir: str) -> DataFra
     return r.render_avg_lat_by_year_class(avg_lat_by_year_class(spark, table_dir))
 
 
-def report_count_heavy_by_type_class(spark: SparkSession, table_dir: str) -> DataFrame:
+def report_count_heavy_by_type_class(spark: SparkSession, table_dir: str, threshold_g: float = q.DEFAULT_THRESHOLD_G) -> DataFrame:
     """The joined-key heavy-landing report."""
-    return r.render_count_heavy_by_type_class(count_heavy_by_type_class(spark, table_dir))
+    return r.render_count_heavy_by_type_class(count_heavy_by_type_class(spark, table_dir, threshold_g))
 
 
 def report_class_counts_with_total(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -166,6 +167,32 @@ def report_peak_year_by_class(spark: SparkSession, table_dir: str) -> DataFrame:
     return r.render_peak_year_by_class(peak_year_by_class(spark, table_dir))
 
 
+def write_report(
+    report: Callable[..., DataFrame], spark: SparkSession, table_dir: str, output: str, num_files: int = 1, rejected: str | None = None, **settings
+) -> None:
+    """Write one ``report_...`` job as text files in ``output``.
+
+    An existing folder is replaced or refused as the report demands. ``settings``
+    go to the job, such as ``threshold_g``. ``rejected`` names a folder for the
+    table of records whose mass can't be used.
+    """
+    mode = rr.report_specs()[report.__name__].mode
+    r.write_report(report(spark, table_dir, **settings), output, mode, num_files)
+    if rejected:
+        rejected_masses(spark, table_dir).write.mode(mode).parquet(rejected)
+
+
+def store_landings(spark: SparkSession, table_dir: str, output: str, strict: bool = False) -> int:
+    """Write ``landings``, ``rejected_masses`` and ``measure_errors`` tables to a new folder.
+
+    Returns the number of numeric fields that are not usable numbers; with
+    ``strict`` any of them ends the job with ``MeasureErrors`` once all is written.
+    """
+    landing.write_landings(_records(spark, table_dir), f"{output}/landings")
+    rejected_masses(spark, table_dir).write.parquet(f"{output}/rejected_masses")
+    return qa.validate_measures(_raw_records(spark, table_dir), f"{output}/measure_errors", strict)
+
+
 def run_reports(
     spark: SparkSession, table_dir: str, output_root: str | None = None, threshold_g: float = q.DEFAULT_THRESHOLD_G, decimal_mark: str = ".", year_files: int = 1
 ) -> DataFrame:
@@ -260,9 +287,9 @@ def latitude_band_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     return a.latitude_band_counts(_records(spark, table_dir))
 
 
-def heavy_share_by_class(spark: SparkSession, table_dir: str) -> DataFrame:
+def heavy_share_by_class(spark: SparkSession, table_dir: str, threshold_g: float = q.DEFAULT_THRESHOLD_G) -> DataFrame:
     """Share of heavy records per class."""
-    return a.heavy_share_by_class(_records(spark, table_dir))
+    return a.heavy_share_by_class(_records(spark, table_dir), threshold_g)
 
 
 def peak_count_year_by_class(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -28,8 +28,7 @@ from strewnfield.functions.csvline import (
     last_filled_position,
     split_fields,
 )
-from strewnfield.functions.numbers import parse_decimal_strict, parse_long
-from strewnfield.functions.text import strip_control
+from strewnfield.functions.numbers import parse_decimal, parse_long
 
 # The ten catalog fields in file order, as column names of the raw table.
 RAW_FIELDS = (
@@ -102,7 +101,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     header = (raw("name") == "name") & (raw("mass") == "mass (g)")
     measures = {"mass": "mass_g", "reclat": "reclat", "reclong": "reclong"}
     typed = {name: raw(name).alias(name) for name in RAW_FIELDS}
-    typed |= {name: parse_decimal_strict(strip_control(raw(name))).alias(to) for name, to in measures.items()}
+    typed |= {name: parse_decimal(raw(name)).alias(to) for name, to in measures.items()}
     typed["id"] = parse_long(raw("id")).alias("id")
     return measured.select(
         *keep,

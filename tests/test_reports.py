@@ -13,7 +13,7 @@ from strewnfield.sinks import reports as r
 from strewnfield.sources import saved_reports
 from tests.test_questions_fixture import HEADER, records_of
 
-# Three made-up landings whose rendered lines are known exactly.
+# Three landings whose rendered lines are known exactly; names and other fields are made up.
 GOLDEN = [
     HEADER,
     "A,1,Valid,L6,472,Fell,0860,33.725,,",
