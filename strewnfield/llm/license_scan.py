@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strewnfield.llm.samples import about
 from strewnfield.session import require_checkpoint_dir
 
 #: Words without which a paragraph is no licence notice.
@@ -74,7 +75,7 @@ def _hashed(rows: DataFrame) -> DataFrame:
 
 
 def train_licenses(documents: DataFrame, sampled: int = 2_000) -> LicenseModel:
-    """Train on ``TEMPLATES`` with words left out, and on paragraphs of at most ``sampled`` documents.
+    """Train on ``TEMPLATES`` with words left out, and on paragraphs of about ``sampled`` documents.
 
     Of each template's variants, some lose a tenth of their words and keep their
     family, the others lose two thirds and become unknown.
@@ -86,7 +87,7 @@ def train_licenses(documents: DataFrame, sampled: int = 2_000) -> LicenseModel:
     dropped = F.when(cut, 66).otherwise(10)
     kept = F.filter(F.split("text", " "), lambda word, i: F.pmod(F.hash(word, i, "variant", "family"), F.lit(100)) >= dropped)
     notices = variants.select(F.when(cut, UNKNOWN).otherwise(F.col("family")).alias("family"), F.array_join(kept, " ").alias("text"), "variant")
-    plain = documents.select("text").where("text IS NOT NULL").limit(sampled).select(F.explode(F.split("text", "\n")).alias("text")).where(~F.col("text").rlike(CUE))
+    plain = about(documents.select("text"), sampled).select(F.explode(F.split("text", "\n")).alias("text")).where(~F.col("text").rlike(CUE))
     others = plain.select(F.lit(UNKNOWN).alias("family"), "text", F.pmod(F.hash("text"), F.lit(_VARIANTS)).alias("variant"))
     label = (F.array_position(F.array(*map(F.lit, FAMILIES)), F.col("family")) - 1).cast("double")
     rows = _hashed(notices.union(others).select(label.alias("label"), _grams(F.col("text")).alias("grams"), "variant")).drop("grams").coalesce(4).checkpoint()
