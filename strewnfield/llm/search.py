@@ -8,7 +8,9 @@ best are the exact answer.
 In a shard, each word's postings are cut into blocks of neighbouring documents
 that know their greatest weight. The sum of these bounds what a block's
 documents can score; blocks are opened from the highest bound down until none
-can reach the k-th best score so far.
+can reach the k-th best score so far. Words of very many documents would make
+the bounds useless, so their part of the scores is worked out first, for many
+queries in one matrix product.
 
 Queries come in blocks of bounded size, one pass over the index for each.
 """
@@ -28,9 +30,14 @@ from pyspark.sql import functions as F
 from strewnfield.session import require_checkpoint_dir
 
 K1, B = 1.2, 0.75
-BLOCK = 32
+BLOCK = 8
+#: A word is frequent if it is in more than one in so many of a shard's documents.
+FREQUENT = 32
+#: Scores are rounded to so many decimals, so that equal documents tie in every shard.
+DECIMALS = 6
+_SUMS_AT_ONCE = 1 << 21
 #: A shard ends at so many documents or bytes of text.
-SHARD_DOCUMENTS, SHARD_BYTES = 60_000, 64 << 20
+SHARD_DOCUMENTS, SHARD_BYTES = 12_000, 64 << 20
 _SIGNS_TO_SPACES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 _SHARD = "doc_ids binary, lengths binary, terms binary, offsets binary, documents binary, counts binary"
 
@@ -105,24 +112,49 @@ class Shard:
         self.block_most = np.maximum.reduceat(self.weights, begins) if len(begins) else self.weights
         self.block_offsets = np.searchsorted(begins, self.offsets)
 
-    def search(self, terms: np.ndarray, worth: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best documents that share a word, best first, then by id."""
-        at = np.searchsorted(self.terms, terms)
-        at[at == len(self.terms)] = 0
-        known = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
-        at, worth = at[known], worth[known]
+        sizes = np.diff(self.offsets)
+        frequent = np.flatnonzero(sizes * FREQUENT > len(lengths))
+        self.frequent_row = np.full(len(sizes), -1)
+        self.frequent_row[frequent] = np.arange(len(frequent))
+        self.frequent = np.zeros((len(frequent), len(lengths)))
+        for row, term in zip(self.frequent, frequent):
+            span = slice(self.offsets[term], self.offsets[term + 1])
+            row[self.documents[span]] = self.weights[span]
+
+    def search(self, queries: Sequence[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query (word hashes and worths), ids and scores of the k best documents.
+
+        Only documents that share a word count; the best come first, then the
+        smaller id.
+        """
+        at_once = max(1, _SUMS_AT_ONCE // len(self.doc_ids))
+        for begin in range(0, len(queries), at_once):
+            part = queries[begin : begin + at_once]
+            asked, rare = np.zeros((len(part), len(self.frequent))), []
+            for row, (terms, worth) in zip(asked, part):
+                at = np.minimum(np.searchsorted(self.terms, terms), max(0, len(self.terms) - 1))
+                known = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
+                at, worth = at[known], worth[known]
+                dense = self.frequent_row[at]
+                row[dense[dense >= 0]] = worth[dense >= 0]
+                rare.append((at[dense < 0], worth[dense < 0]))
+            for sums, (at, worth) in zip(asked @ self.frequent, rare):
+                yield self._best(sums, at, worth, k)
+
+    def _best(self, sums: np.ndarray, at: np.ndarray, worth: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The k best documents, given each one's score from frequent words and the other words."""
         begins, ends = self.block_offsets[at], self.block_offsets[at + 1]
         postings = _spans(begins, ends)
         post_worth = np.repeat(worth, ends - begins)
         post_block = self.block_of[postings]
-        bounds = np.bincount(post_block, self.block_most[postings] * post_worth)
+        bounds = np.maximum.reduceat(sums, np.arange(0, len(sums), BLOCK))
+        bounds = bounds + np.bincount(post_block, self.block_most[postings] * post_worth, len(bounds))
+        bounds += 10.0**-DECIMALS * (bounds > 0)
         order = np.argsort(-bounds, kind="stable")
         best_docs, best, opened, step = np.empty(0, "i8"), np.empty(0), 0, 8
         while opened < len(order):
-            least = best[-1] if len(best) == k else 0.0
-            # Sums in another order may differ in the last digits.
             chosen = order[opened : opened + step]
-            chosen = chosen[bounds[chosen] * (1 + 1e-9) >= max(least, 1e-300)]
+            chosen = chosen[bounds[chosen] >= best[-1]] if len(best) == k else chosen[bounds[chosen] > 0]
             if not len(chosen):
                 break
             opened, step = opened + step, 4 * step
@@ -131,13 +163,15 @@ class Shard:
             inside = is_open[post_block]
             starts, stops = self.block_ends[postings[inside]], self.block_ends[postings[inside] + 1]
             rows = _spans(starts, stops)
-            scores = np.bincount(self.documents[rows], self.weights[rows] * np.repeat(post_worth[inside], stops - starts))
-            found = np.flatnonzero(scores)
+            scores = sums + np.bincount(self.documents[rows], self.weights[rows] * np.repeat(post_worth[inside], stops - starts), len(sums))
+            found = np.flatnonzero(np.repeat(is_open, BLOCK)[: len(sums)] & (scores > 0))
+            scores = np.round(scores[found], DECIMALS)
             if len(found) > k:
-                found = found[scores[found] >= np.partition(scores[found], -k)[-k]]
-            docs, all_scores = np.concatenate([best_docs, found]), np.concatenate([best, scores[found]])
-            rank = np.lexsort((self.doc_ids[docs], -all_scores))[:k]
-            best_docs, best = docs[rank], all_scores[rank]
+                enough = scores >= np.partition(scores, -k)[-k]
+                found, scores = found[enough], scores[enough]
+            docs, scores = np.concatenate([best_docs, found]), np.concatenate([best, scores])
+            rank = np.lexsort((self.doc_ids[docs], -scores))[:k]
+            best_docs, best = docs[rank], scores[rank]
         return self.doc_ids[best_docs], best
 
 
@@ -196,8 +230,9 @@ def top_matches(index: SearchIndex, queries: DataFrame, k: int, queries_at_once:
     asked = _weighted_queries(index, queries).checkpoint()
     blocks = max(1, math.ceil(asked.count() / queries_at_once))
     for number in range(blocks):
-        rows = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == number).collect()
-        block = [(r.query_id, np.array([t.term for t in r.terms], "i8"), np.array([t.worth for t in r.terms])) for r in rows]
+        rows = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == number)
+        table = rows.select("query_id", "terms.term", "terms.worth").toArrow()
+        block = [(query_id.as_py(), terms.values.to_numpy(), worth.values.to_numpy()) for query_id, terms, worth in zip(*table.columns)]
         shared = spark.sparkContext.broadcast(block)  # about queries_at_once queries
         _best_of_shards(index, shared, k).write.parquet(f"{folder}/block={number}")
         shared.unpersist()
@@ -211,7 +246,8 @@ def _best_of_shards(index: SearchIndex, queries, k: int) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 shard = Shard(row, mean_length)
-                found = [(query_id, *shard.search(terms, worth, k)) for query_id, terms, worth in queries.value]
+                best = shard.search([(terms, worth) for _, terms, worth in queries.value], k)
+                found = [(query_id, *matches) for (query_id, _, _), matches in zip(queries.value, best)]
                 if found:
                     ids = np.repeat([f[0] for f in found], [len(f[1]) for f in found])
                     columns = [ids.astype("i8"), np.concatenate([f[1] for f in found]), np.concatenate([f[2] for f in found])]
