@@ -20,13 +20,16 @@ from pyspark.sql import functions as F
 from strewnfield.llm.samples import about
 from strewnfield.session import require_checkpoint_dir
 
+#: Characters up to which a line can be one of a wrapped paragraph.
+_WIDEST = 120
 #: Words without which a paragraph is no licence notice.
-CUE = r"(?i)licen[cs]|copyright|permission|redistribut|public domain|\bCC[ -]?(BY|0)\b"
+CUE = r"(?i)licen[cs]|copyright|permission|redistribut|public\W+domain|\bCC[ -]?(BY|0)\b"
 UNKNOWN = "unknown"
 #: Family and text of public licence notices, in full or as they are usually referred to.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("Apache-2.0", "you may not use this file except in compliance with the License"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("BSD", "under the BSD License"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
@@ -50,6 +53,31 @@ _VARIANTS, _HELD_OUT = 50, 10
 _FEATURES = 1 << 13
 
 
+def paragraphs(text: Column) -> Column:
+    """The paragraphs of a text, each on one line, without the signs that begin comment lines.
+
+    Blank lines end a paragraph. So does any other line end that wrapping doesn't
+    explain: behind a line over ``_WIDEST`` characters or before one, behind a
+    sentence if a capital follows, or where the next word had ample room.
+    """
+
+    def joined(lines: Column) -> Column:
+        def led(line: Column, i: Column) -> Column:
+            before = F.when(i > 0, F.get(lines, i - 1))
+            room = F.length(before) + 1 + F.length(F.regexp_extract(line, r"[\p{L}\p{N}]\S*", 0))
+            narrow = F.greatest(F.length(before), F.length(line)) <= _WIDEST
+            sentence = before.rlike(r"\p{L}{2}[.!?][\"')]*\s*$") & line.rlike(r"^[^\p{L}\p{N}]*\p{Lu}")
+            filled = before.rlike(r"[\p{L}\p{N}]") & line.rlike(r"[\p{L}\p{N}]")
+            wrapped = filled & narrow & ~sentence & (room * 4 >= F.length(line) * 3)
+            return F.when(wrapped, F.concat(F.lit(" "), F.regexp_replace(line, r"^[\s#*/;%>-]+", ""))).otherwise(F.concat(F.lit("\n"), line))
+
+        return F.array_join(F.transform(lines, led), "")
+
+    # Within the outer transform the lines are a value, not an expression to repeat for each line.
+    whole = F.get(F.transform(F.array(F.split(text, r"\r?\n")), joined), F.lit(0))
+    return F.filter(F.split(whole, "\n"), lambda paragraph: paragraph.rlike(r"\S"))
+
+
 def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?!\d)"), lambda word: word != "")
 
@@ -87,7 +115,7 @@ def train_licenses(documents: DataFrame, sampled: int = 2_000) -> LicenseModel:
     dropped = F.when(cut, 66).otherwise(10)
     kept = F.filter(F.split("text", " "), lambda word, i: F.pmod(F.hash(word, i, "variant", "family"), F.lit(100)) >= dropped)
     notices = variants.select(F.when(cut, UNKNOWN).otherwise(F.col("family")).alias("family"), F.array_join(kept, " ").alias("text"), "variant")
-    plain = about(documents.select("text"), sampled).select(F.explode(F.split("text", "\n")).alias("text")).where(~F.col("text").rlike(CUE))
+    plain = about(documents.select("text"), sampled).select(F.explode(paragraphs(F.col("text"))).alias("text")).where(~F.col("text").rlike(CUE))
     others = plain.select(F.lit(UNKNOWN).alias("family"), "text", F.pmod(F.hash("text"), F.lit(_VARIANTS)).alias("variant"))
     label = (F.array_position(F.array(*map(F.lit, FAMILIES)), F.col("family")) - 1).cast("double")
     rows = _hashed(notices.union(others).select(label.alias("label"), _grams(F.col("text")).alias("grams"), "variant")).drop("grams").coalesce(4).checkpoint()
@@ -99,14 +127,14 @@ def train_licenses(documents: DataFrame, sampled: int = 2_000) -> LicenseModel:
 
 
 def find_licenses(documents: DataFrame, model: LicenseModel, template_share: float = 0.75) -> DataFrame:
-    """One row per paragraph (line) that speaks of licensing.
+    """One row per paragraph that speaks of licensing, its wrapped lines joined.
 
     ``doc_id, paragraph`` (from 0), ``text, family, chance, template_share``:
     family is "unknown" unless regression and template agree. Null texts have no
     paragraphs; repeated rows give repeated results; further columns are left
     out; an empty table gives an empty result.
     """
-    lines = documents.where(F.col("text").rlike(CUE)).select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
+    lines = documents.where(F.col("text").rlike(CUE)).select("doc_id", F.posexplode(paragraphs(F.col("text"))).alias("paragraph", "text"))
     rows = _hashed(lines.where(F.col("text").rlike(CUE)).withColumn("grams", _grams(F.col("text"))))
     scored = model.regression.transform(rows).withColumn("chances", vector_to_array("probability"))
     scored = scored.withColumn("predicted", F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("prediction").cast("int") + 1))

@@ -1,3 +1,5 @@
+import textwrap
+
 from strewnfield.llm.license_scan import find_licenses, train_licenses
 
 
@@ -13,3 +15,27 @@ def test_families_and_unknown_paragraphs(spark, odd_documents, no_documents):
     found = {(row.doc_id, row.paragraph, row.family) for row in find_licenses(documents, model).collect()}
     assert found == {(1, 1, "MIT"), (2, 0, "GPL-3.0"), (3, 0, "unknown"), (3, 1, "CC-BY-4.0"), (None, 0, "unknown")}
     assert find_licenses(no_documents, model).count() == 0
+
+
+#: Public notices as they stand in source files and licence files.
+NOTICES = {
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+    "GPL-3.0": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
+}
+
+
+def test_wrapped_notices_are_one_paragraph(spark):
+    texts = []
+    for width in (50, 72, 79):
+        for sign in ("", "# ", " * "):
+            for family, notice in NOTICES.items():
+                lines = ["Copyright 2020 A. Person", "", *textwrap.wrap(notice, width), "", "Some prose."]
+                texts.append((f"{family} {width} {sign}", "\n".join(sign + line for line in lines)))
+    documents = spark.createDataFrame(texts, "doc_id string, text string")
+    found = find_licenses(documents, train_licenses(documents)).where("paragraph > 0 AND text NOT LIKE '%Copyright 2020%'").collect()
+    wrong = [(row.doc_id, row.family, row.chance, row.template_share, row.text) for row in found if row.family != row.doc_id.split()[0]]
+    assert not wrong and len({row.doc_id for row in found}) == len(texts)
