@@ -5,6 +5,7 @@ regression on its words and word pairs. "unknown" is a class of its own, trained
 on other text and on notices with most words missing; a family is only believed
 above the chance that held-out unknown paragraphs reach. The prediction counts
 if the paragraph also has most word pairs of one of the family's templates.
+Licences that are called by name or SPDX identifier need neither.
 """
 
 from __future__ import annotations
@@ -22,8 +23,11 @@ from strewnfield.session import require_checkpoint_dir
 
 #: Characters up to which a line can be one of a wrapped paragraph.
 _WIDEST = 120
-#: Words without which a paragraph is no licence notice.
-CUE = r"(?i)licen[cs]|copyright|permission|redistribut|public\W+domain|\bCC[ -]?(BY|0)\b"
+#: Words without which a paragraph is no licence notice; any signs or line ends may part them.
+CUE = (
+    r"(?i)licen[cs]|copyright|permission|redistribut|public\W+domain|\bCC[ -]?(BY|0)\b|\bSPDX\b|\b[AL]?GPL|\b[EM]PL\W{0,3}(v|\d)"
+    r"|\b0?BSD\b|\bApache\W{1,6}(v\W?|version\W+)?\d|\bunder\W+(the\W+)?(MIT|ISC)\b|\bSource\W+Code\W+Form\b|\bfree\W+and\W+unencumbered\b"
+)
 UNKNOWN = "unknown"
 #: Family and text of public licence notices, in full or as they are usually referred to.
 TEMPLATES = (
@@ -48,6 +52,32 @@ TEMPLATES = (
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
 )
+_V = r"[ ,-]{0,2}(?:v\.? ?|version )?"
+_LICENSE = r"(?:(?: Software)? Licen[cs]e)?"
+
+
+def _called(name: str) -> str:
+    """A short name that is a licence only in an identifier or beside such words."""
+    return rf"SPDX-License-Identifier:.*(?<![\w.-]){name}(?![\w.-])|\b{name}[ -]Licen[cs]|\bunder (?:the )?{name}(?=\W*$|[.,;:)]| (?:and|or|terms)\b)"
+
+
+#: Family and pattern of the names and SPDX identifiers that tell a licence without its text.
+NAMES = (
+    ("AGPL-3.0", rf"\b(?:AGPL|Affero General Public Licen[cs]e){_V}3(?!\d)"),
+    ("Apache-2.0", rf"\bApache{_LICENSE}{_V}2(?:\.0)?(?![\d.]*\d)"),
+    ("BSD", rf"\b0BSD\b|\bBSD[ -][1-4][ -]Clause|{_called('BSD')}"),
+    *((f"CC-{kind}-4.0", rf"\bCC[ -]{kind}[ -]4\.0") for kind in ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")),
+    ("CC0-1.0", r"\bCC0\b"),
+    ("EPL-2.0", rf"\b(?:EPL|Eclipse Public Licen[cs]e){_V}2(?!\d)"),
+    *((f"GPL-{n}.0", rf"\b(?:GPL|(?<!Lesser )(?<!Library )(?<!Affero )General Public Licen[cs]e){_V}{n}(?!\d)") for n in (2, 3)),
+    ("ISC", _called("ISC")),
+    ("LGPL-2.1", rf"\b(?:LGPL|Lesser General Public Licen[cs]e){_V}2\.1"),
+    ("LGPL-3.0", rf"\b(?:LGPL|Lesser General Public Licen[cs]e){_V}3(?!\d)"),
+    ("MIT", _called("MIT")),
+    ("MPL-2.0", rf"\b(?:MPL|Mozilla Public Licen[cs]e){_V}2(?!\d)"),
+    ("Unlicense", r"\bUnlicense\b"),
+)
+#: Classes of the regression.
 FAMILIES = (UNKNOWN, *sorted({family for family, _ in TEMPLATES}))
 _VARIANTS, _HELD_OUT = 50, 10
 _FEATURES = 1 << 13
@@ -129,8 +159,10 @@ def train_licenses(documents: DataFrame, sampled: int = 2_000) -> LicenseModel:
 def find_licenses(documents: DataFrame, model: LicenseModel, template_share: float = 0.75) -> DataFrame:
     """One row per paragraph that speaks of licensing, its wrapped lines joined.
 
+    A paragraph that names several licences has a row for each.
+
     ``doc_id, paragraph`` (from 0), ``text, family, chance, template_share``:
-    family is "unknown" unless regression and template agree. Null texts have no
+    family is "unknown" unless a name tells it or regression and template agree. Null texts have no
     paragraphs; repeated rows give repeated results; further columns are left
     out; an empty table gives an empty result.
     """
@@ -144,4 +176,7 @@ def find_licenses(documents: DataFrame, model: LicenseModel, template_share: flo
     scored = scored.withColumn("template_share", F.coalesce(F.array_max(shares), F.lit(0.0)))
     believed = (1 - F.col("chances")[0] >= model.least) & (F.col("template_share") >= template_share)
     chance = F.get("chances", F.col("prediction").cast("int"))
-    return scored.select("doc_id", "paragraph", "text", F.when(believed, F.col("predicted")).otherwise(UNKNOWN).alias("family"), chance.alias("chance"), "template_share")
+    named = F.array_compact(F.array(*(F.when(F.col("text").rlike(f"(?i){name}"), F.lit(family)) for family, name in NAMES)))
+    told = F.when(believed, F.col("predicted")).otherwise(UNKNOWN)
+    families = F.when(F.size(named) > 0, named).otherwise(F.array(told))
+    return scored.select("doc_id", "paragraph", "text", F.explode(families).alias("family"), chance.alias("chance"), "template_share")

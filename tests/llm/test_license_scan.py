@@ -39,3 +39,21 @@ def test_wrapped_notices_are_one_paragraph(spark):
     found = find_licenses(documents, train_licenses(documents)).where("paragraph > 0 AND text NOT LIKE '%Copyright 2020%'").collect()
     wrong = [(row.doc_id, row.family, row.chance, row.template_share, row.text) for row in found if row.family != row.doc_id.split()[0]]
     assert not wrong and len({row.doc_id for row in found}) == len(texts)
+
+
+def test_licences_are_known_by_name(spark):
+    texts = {
+        "Distributed under GPLv3.": {"GPL-3.0"},
+        "Released under Apache 2.0.": {"Apache-2.0"},
+        "// SPDX-License-Identifier: MIT": {"MIT"},
+        "SPDX-License-Identifier: (MIT OR Apache-2.0)": {"MIT", "Apache-2.0"},
+        "SPDX-License-Identifier: BSD-3-Clause": {"BSD"},
+        "SPDX-License-Identifier: LGPL-2.1-or-later": {"LGPL-2.1"},
+        "Use it under the\nGNU GPL, version 2, as you like": {"GPL-2.0"},
+        "available under MIT": {"MIT"},
+        "This is GPL software": {"unknown"},
+        "She studied at MIT and flew an Apache": set(),
+    }
+    documents = spark.createDataFrame([(text, text) for text in texts], "doc_id string, text string")
+    found = find_licenses(documents, train_licenses(documents)).collect()
+    assert {text: {row.family for row in found if row.doc_id == text} for text in texts} == texts
