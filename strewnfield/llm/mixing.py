@@ -104,8 +104,8 @@ def with_domains(documents: DataFrame, model: DomainModel) -> DataFrame:
     return rows.select(*(F.col(f"`{c}`") for c in documents.columns if c not in added), *(c.alias(n) for n, c in added.items()))
 
 
-def _rate(domains: Column, steps: Sequence[Sequence[float]]) -> Column:
-    """The rate after the given gradient steps, from 1 and never below 0."""
+def _rate(domains: Column, steps: Sequence[Sequence[float]], whole: float = 0.0) -> Column:
+    """The rate after the given gradient steps, from 1 and never below 0; 1 if within ``whole`` of it."""
     if not steps:
         return F.lit(1.0)
     taken = F.array(*(F.array(*(F.lit(float(x)) for x in step)) for step in steps))
@@ -114,42 +114,64 @@ def _rate(domains: Column, steps: Sequence[Sequence[float]]) -> Column:
         change = sum(F.get(step, F.lit(i)) * F.get(domains, F.lit(i)) for i in range(len(DOMAINS)))
         return F.greatest(F.lit(0.0), rate - change)
 
-    return F.aggregate(taken, F.lit(1.0), take)
+    return F.aggregate(taken, F.lit(1.0), take, lambda rate: F.when(F.abs(rate - 1) <= whole, 1.0).otherwise(rate))
 
 
-def fit_rates(scored: DataFrame, weights: Mapping[str, float], most: float = 1.0, max_steps: int = 12, tolerance: float = 1e-3) -> list[list[float]]:
-    """Gradient steps towards target weights of ``DOMAINS``, for ``tokens, domains`` rows.
+def fit_rates(scored: DataFrame, weights: Mapping[str, float], max_steps: int = 12, tolerance: float = 1e-3) -> list[list[float]]:
+    """Gradient steps towards target weights of ``DOMAINS``, for ``tokens, domains`` rows."""
+    return _fit(scored, weights, 0.0, max_steps, tolerance)[0]
+
+
+def _fit(scored: DataFrame, weights: Mapping[str, float], whole: float, max_steps: int = 12, tolerance: float = 1e-3) -> tuple[list[list[float]], float]:
+    """Gradient steps, and by how much of all tokens a domain misses its target after them.
 
     The target total is the largest at which no leading domain (of at least half
     the greatest weight) needs repetition. A smaller domain that has too few
-    tokens for its weight is repeated up to ``most`` times.
+    tokens for its weight is repeated as often as needed. Rates within ``whole`` of 1
+    count as 1, and the others make up for it.
     """
     share = [F.col("domains")[i] for i in range(len(DOMAINS))]
     pairs = [(i, j) for i in range(len(share)) for j in range(i, len(share))]
-    sums = scored.agg(*(F.sum(F.col("tokens") * share[i]) for i in range(len(share))), *(F.sum(F.col("tokens") * share[i] * share[j]) for i, j in pairs)).first()
+    sums = scored.agg(*(F.sum(F.col("tokens") * share[i]) for i in range(len(share))), *(F.sum(F.col("tokens") * share[i] * share[j]) for i, j in pairs), *(F.max((F.col("tokens") > 0) & (s > 0.5)) for s in share)).first()
     if sums[0] is None or not sum(sums[: len(share)]):
-        return []
+        return [], 0.0
     curve = np.zeros((len(share), len(share)))
-    for (i, j), value in zip(pairs, sums[len(share) :]):
+    for (i, j), value in zip(pairs, sums[len(share) : -len(share)]):
         curve[i, j] = curve[j, i] = value
     expected = np.array(sums[: len(share)])
-    # A domain whose tokens are only the doubts about other domains' documents takes no part.
-    real = curve.diagonal() > 0.5 * expected
+    # A domain without any document that rather belongs to it than not can't be filled.
+    real = np.array(sums[-len(share) :], dtype=bool)
     curve, wanted = curve * real * real[:, None], real * [weights.get(domain, 0.0) for domain in DOMAINS]
     if not wanted.any():
-        return []
+        return [], 0.0
     wanted = wanted / wanted.sum()
     total = min(e / w for e, w in zip(expected, wanted) if w >= max(wanted) / 2)
-    goal = np.minimum(total * wanted, most * expected)
-    inverse, steps = np.linalg.pinv(curve, rcond=1e-9), []
-    while len(steps) < max_steps:
-        excess = real * (expected - goal)
-        if np.abs(excess).max() <= tolerance * total:
-            break
+    inverse, steps, best = np.linalg.pinv(curve, rcond=1e-9), [], ([], np.inf)
+    while True:
+        excess = real * (expected - total * wanted)
+        missed = float(np.abs(excess).max() / total)
+        if missed < best[1]:
+            best = list(steps), missed
+        if missed <= tolerance or len(steps) == max_steps:
+            return best
         steps.append([float(x) for x in inverse @ excess])
-        rate = _rate(F.col("domains"), steps)
+        rate = _rate(F.col("domains"), steps, whole)
         expected = np.array(scored.select("tokens", "domains", rate.alias("rate")).agg(*(F.sum(F.col("tokens") * F.col("rate") * s) for s in share)).first())
-    return steps
+        if whole and (real * expected).any():
+            # Documents that count as 1 change the size of the mix; its shares are what matters.
+            total = float(expected @ wanted / (wanted @ wanted))
+
+
+def _settled_rate(scored: DataFrame, weights: Mapping[str, float], whole: float, tolerance: float = 1e-3) -> Column:
+    """The rate with the widest range taken as 1, up to ``whole``, that costs no domain its target."""
+    best = None
+    for width in (whole, whole / 5, 0.0):
+        steps, missed = _fit(scored, weights, width, tolerance=tolerance)
+        if best is None or missed < best[0] - tolerance:
+            best = missed, steps, width
+        if missed <= tolerance:
+            break
+    return _rate(F.col("domains"), best[1], best[2])
 
 
 def mixed_documents(documents: DataFrame, labels: DataFrame, weights: Mapping[str, float], whole: float = 0.25) -> DataFrame:
@@ -157,7 +179,7 @@ def mixed_documents(documents: DataFrame, labels: DataFrame, weights: Mapping[st
 
     ``copies`` is how often to use a document: the rate's whole part, and once
     more with a chance of the rest, decided by a hash of id and text. Rates within
-    ``whole`` of a whole number are taken as that number, so that a document of
+    ``whole`` of 1 are taken as 1 where the targets allow it, so that a document of
     nearly certain domain isn't dropped or repeated by chance. Null texts have no
     tokens. Columns with the names of the added ones are replaced; an empty table
     gives an empty result; without labels of two domains all documents count as
@@ -166,8 +188,6 @@ def mixed_documents(documents: DataFrame, labels: DataFrame, weights: Mapping[st
     require_checkpoint_dir(documents.sparkSession)
     model = train_domains(documents, labels)
     slim = with_domains(documents.select("text"), model).select("tokens", "domains").checkpoint()
-    rated = with_domains(documents, model).withColumn("rate", _rate(F.col("domains"), fit_rates(slim, weights)))
+    rated = with_domains(documents, model).withColumn("rate", _settled_rate(slim, weights, whole))
     chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / float(1 << 20)
-    nearest = F.round("rate")
-    copies = F.when(F.abs(F.col("rate") - nearest) <= whole, nearest).otherwise(F.floor(F.col("rate") + chance))
-    return rated.withColumn("copies", copies.cast("int"))
+    return rated.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))

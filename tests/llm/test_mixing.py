@@ -37,3 +37,22 @@ def test_insults_go_and_clean_text_stays(spark, odd_documents, no_documents):
     odd = mixed_documents(odd_documents, known.where("false"), weights)
     assert {row.copies for row in odd.collect()} == {1} and odd.count() == 10
     assert mixed_documents(no_documents, known, weights).count() == 0
+
+
+def test_copies_match_the_targets(spark):
+    draw = random.Random(5)
+    texts, labels = [], []
+    for i in range(3000):
+        words = ["".join(draw.choices("aeinrst", k=4)) for _ in range(40)]
+        toxic = i % 4 == 0
+        if toxic:  # words made up for the test
+            words[10:14] = draw.choices(["grumbler", "dunderhead", "nitwit"], k=4)
+        texts.append((i, " ".join(words)))
+        labels.append((i, 1, int(toxic)))
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    known = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    # Toxic text is plentiful for the first target and scarce for the second.
+    for wanted in (0.05, 0.4):
+        mixed = mixed_documents(documents, known, {"clean": 1 - wanted, "toxic": wanted}).collect()
+        toxic = sum(row.copies * row.tokens for row in mixed if row.doc_id % 4 == 0)
+        assert abs(toxic / sum(row.copies * row.tokens for row in mixed) - wanted) < 0.25 * wanted
