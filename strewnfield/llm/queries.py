@@ -21,6 +21,7 @@ from strewnfield.llm.secret_scan import find_secrets, train_forest
 from strewnfield.llm.sharding import shard_rows
 from strewnfield.llm.simhash import near_duplicates
 from strewnfield.llm.syncmers import compare_with_edits
+from strewnfield.llm.token_counts import count_tokens
 from strewnfield.llm.token_files import read_token_files, write_token_files
 from strewnfield.session import require_checkpoint_dir
 
@@ -131,3 +132,8 @@ def similar_documents(spark: SparkSession, table_dir: str, k: int = 5) -> DataFr
     documents = _table(spark, table_dir, "documents")
     queries = documents.where("doc_id % 100 = 0").select(F.col("doc_id").alias("query_id"), "text")
     return top_matches(build_index(documents), queries, k)
+
+
+def document_token_counts(spark: SparkSession, table_dir: str, tokenizer_dir: str | None = None, max_tokens: int = 1024) -> DataFrame:
+    """How many bytes and tokens each document has, and whether it exceeds a sequence."""
+    return count_tokens(_table(spark, table_dir, "documents"), _tokenizer_path(tokenizer_dir), max_tokens)

@@ -1,7 +1,7 @@
 """Exact token ids at a fraction of the usual cost, for use inside Spark tasks.
 
-A byte-level BPE tokenizer never joins a word with the one before it: a token
-that begins with a space starts a new word. ``WordEncoder`` therefore asks the
+A byte-level BPE tokenizer never joins a word with the one before it: a space
+or newline before a word starts a new token. ``WordEncoder`` therefore asks the
 tokenizers library once for each word and remembers the answer, so that the
 frequent words of a corpus are encoded once per worker and not once per use.
 The ids are those of encoding the whole text.
@@ -23,8 +23,12 @@ MAX_WORDS = 400_000
 #: Long texts are encoded in slices of about so many characters.
 SLICE_CHARS = 1 << 20
 
-_SPACE_THEN_SPACE = re.compile(r" (?!\S)")
-_WORD_START = re.compile(r" (?=\S)")
+# Spaces and newlines that no word follows; texts without them are split faster.
+_LOOSE_SPACE = re.compile(r" (?!\S)")
+_LOOSE_NEWLINE = re.compile(r"\n(?!\S)")
+_WORD_START = re.compile(r"(?=[ \n]\S)")
+# Signs that always end a run of letters.
+_SIGNS = '.,;:!?*#$%&()"'
 
 
 def _byte_characters() -> dict[int, str]:
@@ -39,7 +43,11 @@ def _byte_characters() -> dict[int, str]:
 
 
 class WordEncoder(dict):
-    """Maps a word (without its leading space) to its ids as bytes."""
+    """Maps a word to its ids as bytes.
+
+    The key is the word without its leading space; a word that begins a line
+    keeps its newline.
+    """
 
     def __init__(self, specification: str, max_words: int = MAX_WORDS) -> None:
         super().__init__()
@@ -47,7 +55,7 @@ class WordEncoder(dict):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(specification)
-        self._model = self._tokenizer.model
+        self._merge = self._tokenizer.model.tokenize
         self._marks = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._characters = _byte_characters()
         self._endings: dict[str, bytes] = {}
@@ -60,45 +68,66 @@ class WordEncoder(dict):
     def _encode(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def _letters(self, word: str) -> bytes:
+        """Ids of letters with at most one space before them: one run of merges."""
+        shown = word.encode().decode("latin-1").translate(self._characters)
+        return array("I", [token.id for token in self._merge(shown)]).tobytes()
+
+    def _ending(self, signs: str) -> bytes:
+        if signs not in self._endings:
+            if len(self._endings) >= 1000:
+                self._endings.clear()
+            self._endings[signs] = self._encode(signs)
+        return self._endings[signs]
+
     def __missing__(self, word: str) -> bytes:
-        stem = word.rstrip(".,")
-        if not stem.isalpha():
-            ids = self._encode(" " + word)
-        elif stem is not word and stem != word:
-            ending = word[len(stem) :]
-            if ending not in self._endings:
-                if len(self._endings) >= 1000:
-                    self._endings.clear()
-                self._endings[ending] = self._encode(ending)
-            return self[stem] + self._endings[ending]
+        stem = word.rstrip(_SIGNS)
+        letters = stem[1:] if stem[:1] == "\n" else stem
+        if not letters.isalpha():
+            ids = self._encode(word if word[:1] == "\n" else " " + word)
+        elif len(stem) < len(word):
+            ids = self[stem] + self._ending(word[len(stem) :])
+        elif letters is stem:
+            ids = self._letters(" " + word)
         else:
-            letters = (" " + word).encode().decode("latin-1").translate(self._characters)
-            ids = array("I", [token.id for token in self._model.tokenize(letters)]).tobytes()
+            ids = self._ending("\n") + self._letters(letters)
         if len(word) < 100:
             if len(self) >= self._max_words:
                 self.clear()
             self[word] = ids
         return ids
 
+    def has_mark(self, text: str) -> bool:
+        """Whether a text holds the string of an added token, such as an end mark."""
+        return any(mark in text for mark in self._marks)
+
     def ids(self, text: str | None) -> bytes:
         """The ids of a whole text as unsigned 32-bit integers; null counts as empty."""
         if not text:
             return b""
-        if any(mark in text for mark in self._marks):
+        if self.has_mark(text):
             return self._encode(text)
-        return b"".join(self._words(text))
+        return b"".join(self._parts(text))
+
+    def _parts(self, text: str) -> Iterator[bytes]:
+        for part in slices(text):
+            first, words = split_words(part)
+            if first:
+                yield self._encode(first)
+            yield b"".join(map(self.__getitem__, words))
+
 
-    def _words(self, text: str) -> Iterator[bytes]:
-        word_ids = self.__getitem__
-        for part in _slices(text):
-            words = _WORD_START.split(part) if _SPACE_THEN_SPACE.search(part) else part.split(" ")
-            if words[0]:
-                yield self._encode(words[0])
-            yield b"".join(map(word_ids, words[1:]))
+def split_words(text: str) -> tuple[str, list[str]]:
+    """What stands before the first word start, and the words from there on as ``WordEncoder`` keys."""
+    if _LOOSE_SPACE.search(text) or _LOOSE_NEWLINE.search(text):
+        first, *words = _WORD_START.split(text)
+        return first, [word.removeprefix(" ") for word in words]
+    first, *words = text.replace("\n", " \n").split(" ")
+    return first, words
 
 
-def _slices(text: str) -> Iterator[str]:
-    """Parts of a text, each but the first beginning with the space before a word."""
+def slices(text: str) -> Iterator[str]:
+    """Parts of a text, each but the first beginning with the space or newline before a word."""
     begin = 0
     while len(text) - begin > SLICE_CHARS:
         cut = _WORD_START.search(text, begin + SLICE_CHARS)
