@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strewnfield.llm.collocations import collocations
 from strewnfield.llm.license_scan import find_licenses, train_licenses
 from strewnfield.llm.mixing import DOMAINS, mixed_documents
 from strewnfield.llm.packing import pack_sequences, token_pieces
@@ -137,3 +138,11 @@ def similar_documents(spark: SparkSession, table_dir: str, k: int = 5) -> DataFr
 def document_token_counts(spark: SparkSession, table_dir: str, tokenizer_dir: str | None = None, max_tokens: int = 1024) -> DataFrame:
     """How many bytes and tokens each document has, and whether it exceeds a sequence."""
     return count_tokens(_table(spark, table_dir, "documents"), _tokenizer_path(tokenizer_dir), max_tokens)
+
+
+def phrase_collocations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most.
+
+    ``lang, rank, phrase, a, l, r, n, score``.
+    """
+    return collocations(_table(spark, table_dir, "documents"), min_uses=100, top=2000)
