@@ -15,10 +15,6 @@ field are dropped wherever they occur.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import accumulate
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +25,7 @@ from strewnfield.functions.csvline import (
     split_fields,
 )
 from strewnfield.functions.numbers import parse_decimal, parse_long
+from strewnfield.sources.text_files import located_lines, open_text, with_places
 
 # The ten catalog fields in file order, as column names of the raw table.
 RAW_FIELDS = (
@@ -62,7 +59,6 @@ LANDINGS_SCHEMA = T.StructType(
         T.StructField("n_fields", T.IntegerType(), True),
     ]
 )
-_LINES_AT_ONCE = 10_000
 LANDING_COLUMNS = tuple(field.name for field in LANDINGS_SCHEMA.fields)
 
 
@@ -129,38 +125,26 @@ def ingest_landings(lines: DataFrame) -> DataFrame:
 
 def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the CSV export files under ``path``, shaped like the line table."""
-    files = spark.read.format("text").option("wholetext", True).option("recursiveFileLookup", True)
-    return lines_of_files(files.load(path))
+    return lines_of_files(placed_lines(open_text(spark.read, path)))
 
 
-def lines_of_files(files: DataFrame) -> DataFrame:
-    """Cut whole text files (batch or stream) into rows of the line table.
+def placed_lines(text: DataFrame) -> DataFrame:
+    """Lines of text files (table or stream) with the id of their file.
 
-    Only a newline ends a line. ``byte_offset`` counts the UTF-8 bytes before the
-    line; ``line_id`` is a hash of file and offset, the same in every run. A
-    folder named ``file_id=<number>`` gives its files' id, else it is a hash of the
-    path. A file is read by one task, since offsets build on each other.
+    A folder named ``file_id=<number>`` gives its files' id, else it is a hash of the path.
     """
     path = F.col("_metadata.file_path")
     named = F.regexp_extract(path, r"/file_id=(\d+)/", 1).try_cast("bigint")
-    whole = files.select(F.coalesce(named, F.xxhash64(path)).alias("file_id"), "value")
-    lines = whole.mapInArrow(_cut_lines, "file_id long, byte_offset long, line string")
-    return lines.select(F.xxhash64("file_id", "byte_offset").alias("line_id"), "file_id", "byte_offset", "line")
-
-
-def _cut_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for file_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            lines = text.as_py().encode().removesuffix(b"\n").split(b"\n")
-            if lines == [b""] and not text.as_py():
-                continue
-            offset = 0
-            for begin in range(0, len(lines), _LINES_AT_ONCE):
-                part = lines[begin : begin + _LINES_AT_ONCE]
-                offsets = list(accumulate((len(line) + 1 for line in part), initial=offset))
-                columns = [pa.array([file_id] * len(part), pa.int64()), pa.array(offsets[:-1], pa.int64()), pa.array(part, pa.binary()).cast(pa.string())]
-                yield pa.RecordBatch.from_arrays(columns, ["file_id", "byte_offset", "line"])
-                offset = offsets[-1]
+    return with_places(text, file_id=F.coalesce(named, F.xxhash64(path)))
+
+
+def lines_of_files(placed: DataFrame) -> DataFrame:
+    """Rows of the line table from ``placed_lines``.
+
+    ``byte_offset`` counts the UTF-8 bytes before the line; ``line_id`` is a hash of
+    file and offset, the same in every run.
+    """
+    return located_lines(placed).select(F.xxhash64("file_id", "byte_offset").alias("line_id"), "file_id", "byte_offset", "line")
 
 
 def write_landings(records: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -25,8 +25,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strewnfield.plans import catalog as cat
 from strewnfield.plans import questions as q
-from strewnfield.sinks.versions import VersionedTables
+from strewnfield.sinks.versions import VersionedTables, folder_exists
 from strewnfield.sources import landing
+from strewnfield.sources.text_files import open_text
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -52,14 +53,6 @@ def parquet_line_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.option("pathGlobFilter", name).load(folder)
 
 
-def csv_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of export lines from CSV files that appear in ``folder``."""
-    reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return landing.lines_of_files(reader.load(folder))
-
-
 def _writer(df: DataFrame, checkpoint: str, available_now: bool):
     writer = df.writeStream.option("checkpointLocation", checkpoint)
     return writer.trigger(availableNow=True) if available_now else writer
@@ -75,12 +68,23 @@ def ingest_export_folder(spark: SparkSession, folder: str, out_path: str, checkp
     """Take in the CSV files that were added to ``folder`` since the last run.
 
     Appends typed records with ``file_id`` and ``byte_offset`` to the table
-    ``out_path`` and returns it whole. ``checkpoint`` remembers the files.
+    ``out_path`` and returns it whole. ``checkpoint`` remembers the files. Large
+    files are read by many tasks. A run that was stopped is taken up again: its
+    batch has a folder of its own, which is written anew.
     """
-    records = landing.landing_records(csv_line_stream(spark, folder))
     columns = ["file_id", "byte_offset", *(c for c in landing.LANDING_COLUMNS if c not in ("line_id", "file_id"))]
-    _writer(records.select(columns), checkpoint, True).format("parquet").outputMode("append").start(out_path).awaitTermination()
-    return spark.read.schema(records.select(columns).schema).parquet(out_path)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        records = landing.landing_records(landing.lines_of_files(batch))
+        records.select(columns).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+
+    lines = landing.placed_lines(open_text(spark.readStream, folder))
+    _writer(lines, checkpoint, True).foreachBatch(append).start().awaitTermination()
+    kinds = {field.name: field.dataType.simpleString() for field in landing.LANDINGS_SCHEMA} | {"byte_offset": "bigint"}
+    schema = ", ".join(f"{name} {kinds[name]}" for name in columns)
+    if not folder_exists(spark, out_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, batch bigint").parquet(out_path).select(columns)
 
 
 def start_rejected_masses(
