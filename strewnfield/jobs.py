@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strewnfield.plans import analytics as a
 from strewnfield.plans import catalog as c
+from strewnfield.plans import pairing
 from strewnfield.plans import changes as ch
 from strewnfield.plans import quality as qa
 from strewnfield.plans import questions as q
@@ -359,6 +360,12 @@ def current_count_by_class(spark: SparkSession, table_dir: str) -> DataFrame:
     return c.current_count_by_class(c.latest_landings(_raw_records(spark, table_dir), files, fields=["recclass"]))
 
 
+def paired_landings(spark: SparkSession, table_dir: str, max_km: float = 5.0) -> DataFrame:
+    """Groups of landings of one class found close together."""
+    fields = ["recclass", "reclat", "reclong"]
+    return pairing.paired_landings(c.latest_landings(_raw_records(spark, table_dir), tables.export_files(spark, table_dir), fields), max_km)
+
+
 # Streaming jobs: consume every available line once, then return the table.
 
 
