@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strewnfield.plans import analytics as a
 from strewnfield.plans import catalog as c
-from strewnfield.plans import pairing
+from strewnfield.plans import deliveries, pairing
 from strewnfield.plans import changes as ch
 from strewnfield.plans import quality as qa
 from strewnfield.plans import questions as q
@@ -360,6 +360,15 @@ def current_count_by_class(spark: SparkSession, table_dir: str) -> DataFrame:
     return c.current_count_by_class(c.latest_landings(_raw_records(spark, table_dir), files, fields=["recclass"]))
 
 
+def merge_deliveries(spark: SparkSession, table_dir: str, store_path: str | None = None) -> DataFrame:
+    """What each delivered file added to the stored catalog, changed or confirmed in it.
+
+    The catalog stays in ``store_path``, by default a new folder in the shared checkpoint folder.
+    """
+    store_path = store_path or os.path.join(require_checkpoint_dir(spark), f"catalog-{uuid.uuid4().hex}")
+    return deliveries.merge_deliveries(tables.landing_lines(spark, table_dir), tables.export_files(spark, table_dir), store_path)
+
+
 def paired_landings(spark: SparkSession, table_dir: str, max_km: float = 5.0) -> DataFrame:
     """Groups of landings of one class found close together."""
     fields = ["recclass", "reclat", "reclong"]
@@ -405,7 +414,7 @@ def _stream_counts(spark: SparkSession, table_dir: str, which: str) -> DataFrame
     landing_stream.start_running_counts(
         _line_stream(spark, table_dir), which, out, ck, available_now=True
     ).awaitTermination()
-    return spark.read.parquet(out)
+    return landing_stream.read_counts(spark, out)
 
 
 def stream_count_by_year(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ left off.
 - Running counts are streaming aggregations: the counts live in the
   checkpointed state store and each batch rewrites the small result table.
 - The current catalog holds no streaming state: each batch is reduced to one
-  version per id and merged into the stored catalog. The catalog is written
-  anew by every batch, so choose a trigger interval that suits its size.
+  version per id and merged into the stored catalog, of which only the buckets
+  of the batch's ids are written anew.
 """
 
 from __future__ import annotations
@@ -96,12 +96,19 @@ def start_rejected_masses(
 
 
 def _replace_table(out_path: str):
+    store = VersionedTables(out_path)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        store.replace(batch.sparkSession, {"counts": batch})
 
     return write
 
 
+def read_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """The latest complete result of ``start_running_counts``."""
+    return VersionedTables(out_path).read(spark, "counts")
+
+
 def start_running_counts(
     lines: DataFrame, which: str, out_path: str, checkpoint: str, available_now: bool = False,
     threshold_g: float = q.DEFAULT_THRESHOLD_G,
@@ -139,21 +146,21 @@ def start_latest_landings(
     Lines of a file that is not in it yet wait beside the catalog and are taken
     up by the first batch after it is. A batch that runs again changes nothing.
     """
-    store = VersionedTables(catalog_path)
+    store = cat.catalog_store(catalog_path)
     columns = ["line_id", "file_id", "byte_offset", "line"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         delivered = files(spark).select("file_id", "exported_at")
-        waiting, stored = store.read(spark, "waiting"), store.read(spark, "catalog")
+        waiting = store.table(spark, "waiting")
         arrived = batch.select(columns) if waiting is None else batch.select(columns).union(waiting.select(columns)).distinct()
         versions = cat.versions(landing.landing_records(arrived), delivered)
-        merged = cat.newest_per_id(versions) if stored is None else cat.merge_into_catalog(stored, versions)
-        store.replace(spark, {"waiting": arrived.join(delivered, "file_id", "left_anti").select(columns), "catalog": merged})
+        newest = cat.newest_per_id(versions).checkpoint()
+        store.update(newest, cat.newest_per_id, {"waiting": arrived.join(delivered, "file_id", "left_anti").select(columns)})
 
     return _writer(lines, checkpoint, available_now).foreachBatch(merge).start()
 
 
 def read_catalog(spark: SparkSession, catalog_path: str) -> DataFrame:
     """The streamed catalog with the columns of ``latest_landings``."""
-    return VersionedTables(catalog_path).read(spark, "catalog").select(*cat.CATALOG_COLUMNS)
+    return cat.catalog_store(catalog_path).read(spark).select(*cat.CATALOG_COLUMNS)

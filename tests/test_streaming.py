@@ -65,7 +65,7 @@ def test_stop_and_restart_gives_batch_results(spark, data_root, scratch_dir):
     assert_same_rows(
         rows_of(spark.read.parquet(out["rejected"])), rows_of(q.rejected_masses(landing.landing_records(lines)))
     )
-    assert_same_rows(rows_of(spark.read.parquet(out["years"])), rows_of(q.count_by_year(landing.ingest_landings(lines))))
+    assert_same_rows(rows_of(ls.read_counts(spark, out["years"])), rows_of(q.count_by_year(landing.ingest_landings(lines))))
     assert_same_rows(
         rows_of(ls.read_catalog(spark, out["catalog"])),
         rows_of(catalog.latest_landings(landing.landing_records(lines), files)),
