@@ -29,6 +29,8 @@ from strewnfield.session import require_checkpoint_dir
 DOMAINS = ("clean", "low quality", "toxic")
 #: Words to learn for each domain, and the labelled documents that must have them, as share and number.
 CUES, CUE_SHARE, CUE_DOCUMENTS = 400, 0.005, 4
+#: No document is used more often than this, however little text its domain has.
+MOST_COPIES = 4.0
 
 
 def domain_of(quality: Column, toxic: Column) -> Column:
@@ -104,8 +106,8 @@ def with_domains(documents: DataFrame, model: DomainModel) -> DataFrame:
     return rows.select(*(F.col(f"`{c}`") for c in documents.columns if c not in added), *(c.alias(n) for n, c in added.items()))
 
 
-def _rate(domains: Column, steps: Sequence[Sequence[float]], whole: float = 0.0) -> Column:
-    """The rate after the given gradient steps, from 1 and never below 0; 1 if within ``whole`` of it."""
+def _rate(domains: Column, steps: Sequence[Sequence[float]], whole: float = 0.0, most: float = MOST_COPIES) -> Column:
+    """The rate after the given gradient steps, from 1 and between 0 and ``most``; 1 if within ``whole`` of it."""
     if not steps:
         return F.lit(1.0)
     taken = F.array(*(F.array(*(F.lit(float(x)) for x in step)) for step in steps))
@@ -114,7 +116,7 @@ def _rate(domains: Column, steps: Sequence[Sequence[float]], whole: float = 0.0)
         change = sum(F.get(step, F.lit(i)) * F.get(domains, F.lit(i)) for i in range(len(DOMAINS)))
         return F.greatest(F.lit(0.0), rate - change)
 
-    return F.aggregate(taken, F.lit(1.0), take, lambda rate: F.when(F.abs(rate - 1) <= whole, 1.0).otherwise(rate))
+    return F.aggregate(taken, F.lit(1.0), take, lambda rate: F.when(F.abs(rate - 1) <= whole, 1.0).otherwise(F.least(rate, F.lit(float(most)))))
 
 
 def fit_rates(scored: DataFrame, weights: Mapping[str, float], max_steps: int = 12, tolerance: float = 1e-3) -> list[list[float]]:
@@ -122,13 +124,14 @@ def fit_rates(scored: DataFrame, weights: Mapping[str, float], max_steps: int =
     return _fit(scored, weights, 0.0, max_steps, tolerance)[0]
 
 
-def _fit(scored: DataFrame, weights: Mapping[str, float], whole: float, max_steps: int = 12, tolerance: float = 1e-3) -> tuple[list[list[float]], float]:
+def _fit(scored: DataFrame, weights: Mapping[str, float], whole: float, max_steps: int = 12, tolerance: float = 1e-3, most: float = MOST_COPIES) -> tuple[list[list[float]], float]:
     """Gradient steps, and by how much of all tokens a domain misses its target after them.
 
     The target total is the largest at which no leading domain (of at least half
     the greatest weight) needs repetition. A smaller domain that has too few
-    tokens for its weight is repeated as often as needed. Rates within ``whole`` of 1
-    count as 1, and the others make up for it.
+    tokens for its weight is repeated, ``most`` times at the most; the others then
+    keep their proportions. Rates within ``whole`` of 1 count as 1, and the others
+    make up for it. Domains without a weight have no target.
     """
     share = [F.col("domains")[i] for i in range(len(DOMAINS))]
     pairs = [(i, j) for i in range(len(share)) for j in range(i, len(share))]
@@ -140,12 +143,14 @@ def _fit(scored: DataFrame, weights: Mapping[str, float], whole: float, max_step
         curve[i, j] = curve[j, i] = value
     expected = np.array(sums[: len(share)])
     # A domain without any document that rather belongs to it than not can't be filled.
-    real = np.array(sums[-len(share) :], dtype=bool)
+    real = np.array(sums[-len(share) :], dtype=bool) & np.isin(DOMAINS, list(weights))
     curve, wanted = curve * real * real[:, None], real * [weights.get(domain, 0.0) for domain in DOMAINS]
     if not wanted.any():
         return [], 0.0
     wanted = wanted / wanted.sum()
     total = min(e / w for e, w in zip(expected, wanted) if w >= max(wanted) / 2)
+    within_reach = np.minimum(total * wanted, most * expected)
+    total, wanted = within_reach.sum(), within_reach / within_reach.sum()
     inverse, steps, best = np.linalg.pinv(curve, rcond=1e-9), [], ([], np.inf)
     while True:
         excess = real * (expected - total * wanted)
@@ -155,32 +160,34 @@ def _fit(scored: DataFrame, weights: Mapping[str, float], whole: float, max_step
         if missed <= tolerance or len(steps) == max_steps:
             return best
         steps.append([float(x) for x in inverse @ excess])
-        rate = _rate(F.col("domains"), steps, whole)
+        rate = _rate(F.col("domains"), steps, whole, most)
         expected = np.array(scored.select("tokens", "domains", rate.alias("rate")).agg(*(F.sum(F.col("tokens") * F.col("rate") * s) for s in share)).first())
         if whole and (real * expected).any():
             # Documents that count as 1 change the size of the mix; its shares are what matters.
             total = float(expected @ wanted / (wanted @ wanted))
 
 
-def _settled_rate(scored: DataFrame, weights: Mapping[str, float], whole: float, tolerance: float = 1e-3) -> Column:
+def _settled_rate(scored: DataFrame, weights: Mapping[str, float], whole: float, most: float, tolerance: float = 1e-3) -> Column:
     """The rate with the widest range taken as 1, up to ``whole``, that costs no domain its target."""
     best = None
     for width in (whole, whole / 5, 0.0):
-        steps, missed = _fit(scored, weights, width, tolerance=tolerance)
+        steps, missed = _fit(scored, weights, width, tolerance=tolerance, most=most)
         if best is None or missed < best[0] - tolerance:
             best = missed, steps, width
         if missed <= tolerance:
             break
-    return _rate(F.col("domains"), best[1], best[2])
+    return _rate(F.col("domains"), best[1], best[2], most)
 
 
-def mixed_documents(documents: DataFrame, labels: DataFrame, weights: Mapping[str, float], whole: float = 0.25) -> DataFrame:
+def mixed_documents(documents: DataFrame, labels: DataFrame, weights: Mapping[str, float], whole: float = 0.25, most: float = MOST_COPIES) -> DataFrame:
     """Add ``tokens, domains, rate`` and ``copies`` to documents (``doc_id, text``).
 
     ``copies`` is how often to use a document: the rate's whole part, and once
     more with a chance of the rest, decided by a hash of id and text. Rates within
     ``whole`` of 1 are taken as 1 where the targets allow it, so that a document of
-    nearly certain domain isn't dropped or repeated by chance. Null texts have no
+    nearly certain domain isn't dropped or repeated by chance. No rate exceeds ``most``,
+    so a domain with too little text stays below its target; ``domain_shares`` shows by
+    how much. Domains that ``weights`` doesn't name have no target. Null texts have no
     tokens. Columns with the names of the added ones are replaced; an empty table
     gives an empty result; without labels of two domains all documents count as
     clean.
@@ -188,6 +195,13 @@ def mixed_documents(documents: DataFrame, labels: DataFrame, weights: Mapping[st
     require_checkpoint_dir(documents.sparkSession)
     model = train_domains(documents, labels)
     slim = with_domains(documents.select("text"), model).select("tokens", "domains").checkpoint()
-    rated = with_domains(documents, model).withColumn("rate", _settled_rate(slim, weights, whole))
+    rated = with_domains(documents, model).withColumn("rate", _settled_rate(slim, weights, whole, most))
     chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / float(1 << 20)
     return rated.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+
+
+def domain_shares(mixed: DataFrame) -> DataFrame:
+    """``domain, share``: the part of the tokens that each domain has in the copies of ``mixed_documents``."""
+    totals = mixed.agg(*(F.sum(F.col("tokens") * F.col("copies") * F.col("domains")[i]).alias(f"d{i}") for i in range(len(DOMAINS))))
+    total = sum(F.col(f"d{i}") for i in range(len(DOMAINS)))
+    return totals.select(F.inline(F.array(*(F.struct(F.lit(name).alias("domain"), F.try_divide(f"d{i}", total).alias("share")) for i, name in enumerate(DOMAINS)))))

@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from strewnfield.llm.mixing import DOMAINS, _rate, fit_rates, mixed_documents
+from strewnfield.llm.mixing import DOMAINS, MOST_COPIES, _rate, domain_shares, fit_rates, mixed_documents
 
 
 def test_rates_match_the_targets(spark):
@@ -56,3 +56,21 @@ def test_copies_match_the_targets(spark):
         mixed = mixed_documents(documents, known, {"clean": 1 - wanted, "toxic": wanted}).collect()
         toxic = sum(row.copies * row.tokens for row in mixed if row.doc_id % 4 == 0)
         assert abs(toxic / sum(row.copies * row.tokens for row in mixed) - wanted) < 0.25 * wanted
+
+
+def test_nearly_empty_domain_is_not_repeated_without_end(spark):
+    draw = random.Random(6)
+    texts = []
+    for i in range(1500):
+        words = ["".join(draw.choices("aeinrst", k=4)) for _ in range(40)]
+        if i % 300 == 0 or i >= 1200:  # words made up for the test
+            words[10:14] = draw.choices(["grumbler", "dunderhead", "nitwit"], k=4)
+        texts.append((i, " ".join(words)))
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    known = spark.createDataFrame([(i, 1, int(i % 300 == 0 or i >= 1200)) for i in range(1500)], "doc_id long, quality int, toxic int")
+    mixed = mixed_documents(documents.where("doc_id < 1200"), known, {"clean": 0.8, "toxic": 0.2}).checkpoint()
+    rows = mixed.collect()
+    assert max(row.copies for row in rows) <= MOST_COPIES
+    assert sum(row.copies != 1 for row in rows if row.doc_id % 300) <= 12
+    shares = {row.domain: row.share for row in domain_shares(mixed).collect()}
+    assert 0 < shares["toxic"] < 0.05 and abs(sum(shares.values()) - 1) < 1e-9
