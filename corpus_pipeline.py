@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 from strewnfield.llm.mixing import mixed_documents
 from strewnfield.llm.packing import pack_sequences, token_pieces
 from strewnfield.llm.quality import accepted_documents, train_quality
-from strewnfield.llm.queries import MIX, TOKENIZER
+from strewnfield.llm.queries import TOKENIZER
 from strewnfield.llm.secret_scan import train_forest, without_secrets
 from strewnfield.llm.simhash import one_of_each_group
 from strewnfield.session import require_checkpoint_dir
 
 
+#: Shares of the tokens after ``drop_poor_text``; what is left of poor text has no target.
+MIX = {"clean": 0.99, "toxic": 0.01}
+
+
 def drop_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality ranking accepts."""
     return accepted_documents(docs, train_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
@@ -40,7 +44,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the target mix wants them; toxic ones hardly ever."""
-    mixed = mixed_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), MIX)
+    # A document that the mix wants at two thirds or more is kept rather than left to chance.
+    mixed = mixed_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), MIX, whole=0.34)
     times = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
     return mixed.select(*docs.columns, times.alias("_time")).drop("_time")
 
