@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strewnfield.plans import analytics as a
 from strewnfield.plans import catalog as c
-from strewnfield.plans import deliveries, pairing
+from strewnfield.plans import deliveries, mean_refresh, pairing
 from strewnfield.plans import changes as ch
 from strewnfield.plans import quality as qa
 from strewnfield.plans import questions as q
@@ -369,6 +369,15 @@ def merge_deliveries(spark: SparkSession, table_dir: str, store_path: str | None
     return deliveries.merge_deliveries(tables.landing_lines(spark, table_dir), tables.export_files(spark, table_dir), store_path)
 
 
+def refresh_mean_reports(spark: SparkSession, table_dir: str, store_path: str | None = None) -> DataFrame:
+    """The four mean reports after counting the files that ``store_path`` has no sums of yet.
+
+    By default the sums go to a new folder in the shared checkpoint folder.
+    """
+    store_path = store_path or os.path.join(require_checkpoint_dir(spark), f"sums-{uuid.uuid4().hex}")
+    return mean_refresh.refresh_mean_reports(tables.landing_lines(spark, table_dir), store_path)
+
+
 def paired_landings(spark: SparkSession, table_dir: str, max_km: float = 5.0) -> DataFrame:
     """Groups of landings of one class found close together."""
     fields = ["recclass", "reclat", "reclong"]

@@ -9,7 +9,8 @@ admits rows in its own way, because that decides its result:
 - whether the class is compared as written or after trimming.
 
 All aggregates are hash aggregates with a map-side partial step, so a class
-holding a large share of the rows is combined before the shuffle.
+holding a large share of the rows is combined before the shuffle. Means are the
+same to the last digit however the rows are partitioned.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from strewnfield.functions.text import trimmed_or_null
 from strewnfield.operators.filters import heavier_than, require_fields, require_present, with_nametype
+from strewnfield.operators.means import repeatable_means
 from strewnfield.operators.ranking import argmin_per_group
 from strewnfield.operators.shares import percent
 
@@ -44,7 +46,7 @@ def count_by_class(records: DataFrame) -> DataFrame:
 def avg_mass_by_year(records: DataFrame) -> DataFrame:
     """Mean usable mass per year text (width >= 7); a blank year is one group."""
     admitted = require_present(require_fields(records, 7), "mass_g")
-    return admitted.groupBy("year").agg(F.avg("mass_g").alias("avg_mass_g"))
+    return repeatable_means(admitted, ["year"], "mass_g", "avg_mass_g", "n").drop("n")
 
 
 def count_valid_heavy(records: DataFrame, threshold_g: float = DEFAULT_THRESHOLD_G) -> DataFrame:
@@ -61,15 +63,13 @@ def count_by_year_class(records: DataFrame) -> DataFrame:
 def avg_mass_by_fall_year(records: DataFrame) -> DataFrame:
     """Mean usable mass per (fall, year) as written, width >= 7."""
     admitted = require_present(require_fields(records, 7), "mass_g")
-    return admitted.groupBy("fall", "year").agg(F.avg("mass_g").alias("avg_mass_g"))
+    return repeatable_means(admitted, ["fall", "year"], "mass_g", "avg_mass_g", "n").drop("n")
 
 
 def avg_lat_by_year_class(records: DataFrame) -> DataFrame:
     """Mean latitude and its record count per (year, class as written)."""
     admitted = require_present(records, "reclat")
-    return admitted.groupBy("year", "recclass").agg(
-        F.avg("reclat").alias("avg_lat"), F.count(F.lit(1)).alias("n")
-    )
+    return repeatable_means(admitted, ["year", "recclass"], "reclat", "avg_lat", "n")
 
 
 def count_heavy_by_type_class(records: DataFrame, threshold_g: float = DEFAULT_THRESHOLD_G) -> DataFrame:
@@ -109,7 +109,7 @@ def class_share(counts_with_total: DataFrame) -> DataFrame:
 def avg_mass_by_class_year(records: DataFrame) -> DataFrame:
     """Mean usable mass per (class as written, year), width >= 7."""
     admitted = require_present(require_fields(records, 7), "mass_g")
-    return admitted.groupBy("recclass", "year").agg(F.avg("mass_g").alias("avg_mass_g"))
+    return repeatable_means(admitted, ["recclass", "year"], "mass_g", "avg_mass_g", "n").drop("n")
 
 
 def peak_year_by_class(means: DataFrame) -> DataFrame:
