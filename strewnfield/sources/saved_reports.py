@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strewnfield.functions.numbers import parse_decimal_strict
+from strewnfield.sources.text_files import located_lines, open_text, with_places
 
 CLASS_COUNTS = "class_counts"
 CLASS_YEAR_MEANS = "class_year_means"
 TOTAL_KEY = "Total:"
+# The dot matches every character, since a class may hold a carriage return.
+_CLASS_YEAR = r"(?s)^(.*)_([^_]*)$"
 
 
 def _strip_one_quote_pair(key):
@@ -51,8 +54,8 @@ def class_year_mean_lines(report_lines: DataFrame) -> DataFrame:
     """Typed rows of saved class-year mean reports: line_id, run_id, recclass, year, avg_mass_g."""
     rows = split_tab(report_lines.filter(F.col("report") == CLASS_YEAR_MEANS))
     value = parse_decimal_strict(F.col("value"))
-    cls = F.regexp_extract(F.col("key"), r"^(.*)_([^_]*)$", 1)
-    year = F.regexp_extract(F.col("key"), r"^(.*)_([^_]*)$", 2)
+    cls = F.regexp_extract(F.col("key"), _CLASS_YEAR, 1)
+    year = F.regexp_extract(F.col("key"), _CLASS_YEAR, 2)
     return (
         rows.filter(F.col("key").contains("_"))
         .select(
@@ -76,18 +79,19 @@ def run_totals(report_lines: DataFrame) -> DataFrame:
     return first.select("run_id", F.col("_first.total").alias("total"))
 
 
-def read_report_folder(spark: SparkSession, path: str, report: str, run_id: int = 0) -> DataFrame:
-    """Lines of a report folder written by ``sinks.reports.write_report``.
+def read_report_folder(spark: SparkSession, path: str, report: str | None = None, run_id: int = 0) -> DataFrame:
+    """Lines of saved report folders below ``path``, shaped like the saved-report table.
 
-    Shaped like the saved-report table (line_id, run_id, report, file_name,
-    line_no, line) so the readers above apply to it.
+    Folders named ``run_id=<number>`` and ``report=<name>`` say whose lines they
+    hold; otherwise the arguments do. ``file_name`` is the file's whole path.
     """
-    text = spark.read.format("text").load(path)
-    return text.select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.lit(run_id).cast("bigint").alias("run_id"),
-        F.lit(report).alias("report"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.lit(None).cast("int").alias("line_no"),
-        F.col("value").alias("line"),
+    path_of = F.col("_metadata.file_path")
+    of_run = F.regexp_extract(path_of, r"/run_id=(\d+)/", 1).try_cast("bigint")
+    of_report = _null_if_empty(F.regexp_extract(path_of, r"/report=([^/]+)/", 1))
+    text = with_places(
+        open_text(spark.read, path), run_id=F.coalesce(of_run, F.lit(run_id).cast("bigint")),
+        report=F.coalesce(of_report, F.lit(report)), file_name=path_of,
+    )
+    return located_lines(text).select(
+        F.xxhash64("file_name", "byte_offset").alias("line_id"), "run_id", "report", "file_name", F.col("line_no").cast("int").alias("line_no"), "line"
     )
