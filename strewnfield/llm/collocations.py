@@ -1,10 +1,10 @@
 """Phrases whose words occur together far more often than by chance.
 
-Counts lie in stripes: each prefix of words keys a counter of its next words.
-Tasks fill the stripes of the texts they read, and Spark merges them entry by entry.
-An entry is the count of prefix and next word, so the stripes of shorter
-prefixes hold the totals of longer ones, and the largest entry of a stripe tells
-whether a longer phrase says as much.
+Counts lie in stripes: each prefix keys a counter of what comes next, one word
+behind a word, and up to three behind a frequent pair. Tasks fill the stripes of the
+texts they read, and Spark merges them entry by entry. An entry is the count of
+prefix and next words together, so the stripes of shorter prefixes hold the totals
+of longer ones, and the largest entry tells whether a longer phrase says as much.
 
 A phrase is only frequent if its parts are. Tasks therefore skip words, and later
 pairs of words, that a bitmap of the frequent ones does not show. The bitmap has a
@@ -26,7 +26,7 @@ from strewnfield.session import require_checkpoint_dir
 
 MAX_WORDS = 5
 #: Text that a task counts at once, in bytes.
-_BLOCK_BYTES = 24 << 20
+_BLOCK_BYTES = 16 << 20
 #: Bits of the bitmap of frequent words or pairs: 32 MB at most.
 _BITS = 1 << 28
 _BITS_EACH = 8 * 4096  # of one of Spark's bitmaps
@@ -124,25 +124,32 @@ def _shown(bitmap: np.ndarray, places: np.ndarray) -> np.ndarray:
     return (bitmap[places >> 3] >> (places & 7).astype("u1")) & 1 == 1
 
 
-def _stripes(spellings: pa.Array, columns: list[np.ndarray], uses: np.ndarray, slices: np.ndarray, prefixes: np.ndarray, lang: str) -> pa.RecordBatch:
-    """Counted phrases, whose words are in ``columns``, as one row per prefix and slice."""
-    order = np.lexsort((slices, prefixes))
-    slices, prefixes = slices[order], prefixes[order]
-    first = np.flatnonzero(np.r_[True, (prefixes[1:] != prefixes[:-1]) | (slices[1:] != slices[:-1])])
+def _stripes(spellings: pa.Array, columns: list[np.ndarray], head: int, uses: np.ndarray, slices: np.ndarray, heads: np.ndarray, lang: str) -> pa.RecordBatch:
+    """Counted phrases, whose words are in ``columns``, as one row per prefix of ``head`` words and slice.
+
+    The next words of a row are one text with tabs between them, which no word holds.
+    """
+    order = np.lexsort((slices, heads))
+    slices, heads = slices[order], heads[order]
+    first = np.flatnonzero(np.r_[True, (heads[1:] != heads[:-1]) | (slices[1:] != slices[:-1])])
     offsets = pa.array(np.r_[first, len(order)].astype("i4"))
-    texts = [spellings.take(pa.array(column[order[first]])) for column in columns[:-1]]
+
+    def joined(columns: list[np.ndarray]) -> pa.Array:
+        return pc.binary_join_element_wise(*(spellings.take(pa.array(column)) for column in columns), " ")
+
     return pa.RecordBatch.from_pydict({
         "lang": pa.array([lang] * len(first), pa.string()),
-        "prefix": pc.binary_join_element_wise(*texts, " "),
-        "slice": pa.array(slices[first]),
-        "next": pa.ListArray.from_arrays(offsets, spellings.take(pa.array(columns[-1][order]))),
-        "uses": pa.ListArray.from_arrays(offsets, pa.array(uses[order])),
+        "prefix": joined([column[order[first]] for column in columns[:head]]),
+        "slice": pa.array(slices[first].astype("i4")),
+        "next": pc.binary_join(pa.ListArray.from_arrays(offsets, joined([column[order] for column in columns[head:]])), "\t"),
+        "uses": pa.ListArray.from_arrays(offsets, pa.array(uses[order].astype("i4"))),
     })
 
 
 def _count_stripes(documents: DataFrame, bitmap: np.ndarray, of_pairs: bool, hot: set[bytes], lengths: range) -> DataFrame:
     """Uses of all phrases of ``lengths`` words that can be frequent by the bitmap."""
     shared = documents.sparkSession.sparkContext.broadcast((bitmap, hot))
+    head = lengths.start - 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap, hot = shared.value
@@ -158,22 +165,24 @@ def _count_stripes(documents: DataFrame, bitmap: np.ndarray, of_pairs: bool, hot
                     joined = frequent[:-1] & frequent[1:]
                 joined &= (words[:-1] != _BREAK) & (words[1:] != _BREAK)
                 at = np.flatnonzero(joined)
-                prefix = words[at]
+                prefix = heads = words[at]
                 for length in range(2, lengths.stop):
                     if not len(at):
                         break
-                    keys, first, number, uses = np.unique(prefix * len(spellings) + words[at + length - 1], return_index=True, return_inverse=True, return_counts=True)
+                    _, first, number, uses = np.unique(prefix * len(spellings) + words[at + length - 1], return_index=True, return_inverse=True, return_counts=True)
                     if length in lengths:
                         columns = [words[at[first] + i] for i in range(length)]
-                        cut = np.logical_and.reduce([is_hot[column] for column in columns[:-1]])
-                        yield _stripes(spellings, columns, uses, np.where(cut, checksums[columns[-1]] % _SLICES, 0), keys // len(spellings), lang)
+                        cut = np.logical_and.reduce([is_hot[column] for column in columns[:head]])
+                        yield _stripes(spellings, columns, head, uses, np.where(cut, checksums[columns[head]] % _SLICES, 0), heads[first], lang)
+                    elif length == head:
+                        heads = number
                     # The last word is a point, so no phrase runs past the end.
                     goes_on = joined[np.minimum(at + length - 1, len(joined) - 1)]
-                    at, prefix = at[goes_on], number[goes_on]
+                    at, prefix, heads = at[goes_on], number[goes_on], heads[goes_on]
 
-    stripes = documents.mapInArrow(count, "lang string, prefix string, slice long, next array<string>, uses array<long>")
+    stripes = documents.mapInArrow(count, "lang string, prefix string, slice int, next string, uses array<int>")
     # Dealt by prefix and slice as they are, then merged entry by entry without another shuffle.
-    entries = stripes.repartition("lang", "prefix", "slice").select("lang", "prefix", "slice", F.inline(F.arrays_zip("next", "uses")))
+    entries = stripes.repartition("lang", "prefix", "slice").select("lang", "prefix", "slice", F.inline(F.arrays_zip(F.split("next", "\t").alias("next"), "uses")))
     merged = entries.groupBy("lang", "prefix", "slice", "next").agg(F.sum("uses").alias("uses"))
     return merged.select("lang", F.concat_ws(" ", "prefix", "next").alias("phrase"), "uses")
 
