@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strewnfield.functions.text import trimmed_or_null
+from strewnfield.operators.previous import with_previous
 from strewnfield.operators.quantiles import exact_ranks
 from strewnfield.plans.catalog import versions
 from strewnfield.sources.landing import RAW_FIELDS, raw
@@ -27,13 +28,12 @@ def revision_history(records: DataFrame, files: DataFrame) -> DataFrame:
     """One row per exported version and field whose text differs from the version before.
 
     ``records`` carry raw texts and ``byte_offset``. Versions follow each other in
-    export order, so a file that arrives late is compared where it belongs.
+    export order, so a file that arrives late is compared where it belongs. An id
+    may have any number of versions.
     """
-    in_order = Window.partitionBy("id").orderBy("exported_at", "byte_offset", "file_id")
     texts = F.struct(*[raw(name) for name in REVISED_FIELDS])
-    followed = versions(records, files).select(
-        "id", "line_id", "exported_at", texts.alias("new"), F.lag(texts).over(in_order).alias("old")
-    )
+    order = ["exported_at", "byte_offset", "file_id"]
+    followed = with_previous(versions(records, files).select("id", "line_id", *order, texts.alias("new")), ["id"], order, "new", "old")
     fields = [
         F.struct(F.lit(label).alias("field"), F.col(f"old.raw_{name}").alias("old_value"), F.col(f"new.raw_{name}").alias("new_value"))
         for name, label in REVISED_FIELDS.items()
