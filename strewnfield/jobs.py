@@ -2,8 +2,9 @@
 
 ``table_dir`` is a folder holding the catalog tables as Parquet
 (``landing_lines.parquet``, ``export_files.parquet``, ``report_lines.parquet``).
-Each job reads the whole tables it needs. Reports, exact quantiles, late files
-and streams run Spark jobs when called; the other results are lazy.
+Each job reads the whole tables it needs. Reports, exact quantiles, late files,
+revisions, monthly counts, written catalogs and streams run Spark jobs when
+called; the other results are lazy.
 """
 
 from __future__ import annotations
@@ -16,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strewnfield.plans import analytics as a
 from strewnfield.plans import catalog as c
-from strewnfield.plans import deliveries, mean_refresh, pairing
+from strewnfield.plans import deliveries, history, mean_refresh, pairing, world_map
 from strewnfield.plans import changes as ch
 from strewnfield.plans import quality as qa
 from strewnfield.plans import questions as q
 from strewnfield.plans import run_reports as rr
 from strewnfield.plans import saved_reports as sr
 from strewnfield.session import require_checkpoint_dir
+from strewnfield.sinks import catalog_csv
 from strewnfield.sinks import reports as r
 from strewnfield.sources import landing, saved_reports, tables
 
@@ -225,6 +227,11 @@ def peak_year_from_report(spark: SparkSession, table_dir: str) -> DataFrame:
     return sr.peak_year_from_report(tables.report_lines(spark, table_dir))
 
 
+def saved_count_changes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """What a rerun would change in each saved class-count report."""
+    return sr.saved_count_changes(tables.report_lines(spark, table_dir), class_counts_with_total(spark, table_dir))
+
+
 # Per-class and per-year analytics.
 
 
@@ -384,6 +391,32 @@ def paired_landings(spark: SparkSession, table_dir: str, max_km: float = 5.0) ->
     return pairing.paired_landings(c.latest_landings(_raw_records(spark, table_dir), tables.export_files(spark, table_dir), fields), max_km)
 
 
+def map_layers(spark: SparkSession, table_dir: str, max_zoom: int = 8, output: str | None = None) -> DataFrame:
+    """Landings per map cell at every zoom level, also written to ``output`` if it is given."""
+    fields = ["mass_g", "reclat", "reclong"]
+    layers = world_map.map_layers(c.latest_landings(_raw_records(spark, table_dir), tables.export_files(spark, table_dir), fields), max_zoom)
+    if output:
+        world_map.write_layers(layers, output)
+    return layers
+
+
+def export_catalog(spark: SparkSession, table_dir: str, output: str | None = None) -> DataFrame:
+    """The merged catalog as CSV lines, in a new folder in the shared checkpoint folder unless ``output`` names one."""
+    lines = catalog_csv.catalog_lines(_raw_records(spark, table_dir), tables.export_files(spark, table_dir))
+    catalog_csv.write_catalog_csv(lines, output or os.path.join(require_checkpoint_dir(spark), f"export-{uuid.uuid4().hex}"))
+    return lines
+
+
+def fill_catalog_gaps(spark: SparkSession, table_dir: str, output: str | None = None) -> DataFrame:
+    """Values that the current catalog lacks and an earlier export held.
+
+    The filled catalog is written as a table to ``output``, by default a new folder in the shared checkpoint folder.
+    """
+    catalog, filled = history.fill_catalog_gaps(_raw_records(spark, table_dir), tables.export_files(spark, table_dir))
+    catalog.write.parquet(output or os.path.join(require_checkpoint_dir(spark), f"filled-{uuid.uuid4().hex}"))
+    return filled
+
+
 # Streaming jobs: consume every available line once, then return the table.
 
 
@@ -470,6 +503,11 @@ def revision_history(spark: SparkSession, table_dir: str) -> DataFrame:
     return ch.revision_history(_raw_records(spark, table_dir), tables.export_files(spark, table_dir))
 
 
+def class_counts_by_month_end(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Class counts of the catalog as it stood at the end of every month."""
+    return history.class_counts_by_month_end(_raw_records(spark, table_dir), tables.export_files(spark, table_dir))
+
+
 def file_class_drift(spark: SparkSession, table_dir: str, threshold: float = 1.0) -> DataFrame:
     """Per export file, classes whose share is far from that in the merged catalog."""
     catalog = c.latest_landings(_raw_records(spark, table_dir), tables.export_files(spark, table_dir), fields=["recclass"])

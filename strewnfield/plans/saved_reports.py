@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strewnfield.functions.text import float_text, percent_text, printed_key
+from strewnfield.functions.text import float_text, percent_text, printed_key, trimmed_or_null
 from strewnfield.operators.numbering import number_rows
 from strewnfield.operators.ranking import argmin_per_group
 from strewnfield.operators.shares import percent
@@ -18,6 +18,7 @@ from strewnfield.sinks.versions import folder_exists
 from strewnfield.sources.saved_reports import class_count_lines, class_year_mean_lines, read_report_folder, run_totals
 
 CLASS_SHARE, PEAK_YEAR = "class_share", "peak_year"
+_CLASS_PARTS = 64
 
 
 def class_share_from_report(report_lines: DataFrame) -> DataFrame:
@@ -39,6 +40,23 @@ def peak_year_from_report(report_lines: DataFrame) -> DataFrame:
     )
 
 
+def saved_count_changes(report_lines: DataFrame, current: DataFrame) -> DataFrame:
+    """Per saved run, the trimmed classes whose saved count is not that of ``current``.
+
+    ``current`` are class counts, a total row among them or not. A class that only one
+    side has counts as changed, with null on the other. Every run meets every current
+    class, as the result demands; both are dealt out by a hash of the class for it.
+    """
+    recclass = F.struct(trimmed_or_null(F.col("recclass")).alias("recclass")).alias("class")
+    saved = class_count_lines(report_lines).groupBy("run_id", recclass).agg(F.sum("n").alias("saved_n"))
+    present = current.where("NOT is_total").groupBy(recclass).agg(F.sum("n").alias("current_n"))
+    parts = F.explode(F.sequence(F.lit(0), F.lit(_CLASS_PARTS - 1))).alias("part")
+    runs = saved.select("run_id").distinct().select("run_id", parts)
+    expected = runs.join(present.withColumn("part", F.pmod(F.xxhash64("class"), F.lit(_CLASS_PARTS)).cast("int")), "part").drop("part")
+    both = expected.join(saved, ["run_id", "class"], "full")
+    return both.where("NOT (saved_n <=> current_n)").select("run_id", "class.recclass", "saved_n", "current_n")
+
+
 def second_stage(report_lines: DataFrame, decimal_mark: str = ".") -> DataFrame:
     """The printed share and peak reports of every saved run: ``run_id, report, line_no, line``.
 
