@@ -63,7 +63,7 @@ def _index(doc_ids: list[int], texts: list[np.ndarray], vocabulary: dict[bytes,
     words = rank[np.concatenate(texts)] if len(order) else np.empty(0, "i8")
     keys, counts = np.unique(words * len(texts) + np.repeat(np.arange(len(texts)), lengths), return_counts=True)
     offsets = np.searchsorted(keys, np.arange(len(order) + 1) * len(texts))
-    columns = (np.array(doc_ids, "i8"), lengths, hashes[order], offsets.astype("u4"), (keys % len(texts)).astype("u2"), np.minimum(counts, 65535).astype("u2"))
+    columns = (np.array(doc_ids, "i8"), lengths, hashes[order], offsets.astype("u4"), (keys % len(texts)).astype("u2"), counts.astype("u4"))
     return dict(zip([field.split()[0] for field in _SHARD.split(", ")], (column.tobytes() for column in columns)))
 
 
@@ -98,7 +98,7 @@ class Shard:
         self.terms = np.frombuffer(row["terms"], "i8")
         self.offsets = np.frombuffer(row["offsets"], "u4").astype("i8")
         self.documents = np.frombuffer(row["documents"], "u2").astype("i8")
-        counts = np.frombuffer(row["counts"], "u2").astype("f8")
+        counts = np.frombuffer(row["counts"], "u4").astype("f8")
         norm = K1 * (1 - B + B * lengths / mean_length)
         self.weights = counts * (K1 + 1) / (counts + norm[self.documents])
         # Blocks of postings: where they begin, their document block, their greatest weight.
@@ -215,14 +215,14 @@ def _weighted_queries(index: SearchIndex, queries: DataFrame) -> DataFrame:
     asked = queries.select("query_id", "text").mapInArrow(words, "query_id long, terms array<long>").select("query_id", F.explode("terms").alias("term"))
     held = index.shards.select("terms", "offsets").mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
     worth = F.log1p((F.lit(index.documents) - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    return asked.join(held, "term").groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("term", worth.alias("worth")))).alias("terms"))
+    return asked.join(held, "term").groupBy("query_id").agg(F.sort_array(F.collect_set(F.struct("term", worth.alias("worth")))).alias("terms"))
 
 
 def top_matches(index: SearchIndex, queries: DataFrame, k: int, queries_at_once: int = 3_000) -> DataFrame:
-    """The k best documents for each query (``query_id, text``; ids are distinct).
+    """The k best documents for each query (``query_id, text``).
 
     Returns ``query_id, rank`` (from 1), ``doc_id, score``. Each distinct word of
-    a query counts once; equal scores are ranked by id. Queries without a known
+    a query counts once, also if its row is repeated; equal scores are ranked by id. Queries without a known
     word have no rows. Results are kept in the shared checkpoint folder.
     """
     spark = index.shards.sparkSession

@@ -40,3 +40,11 @@ def test_odd_and_missing_documents(odd_documents, no_documents):
     found = operator.top_matches(operator.build_index(odd_documents), queries, 3).where("rank = 1").collect()
     assert sorted((row.query_id, row.doc_id) for row in found) == [(5, 5), (7, 7)]
     assert operator.top_matches(operator.build_index(no_documents), queries, 3).count() == 0
+
+
+def test_repeated_queries_and_very_frequent_words(spark):
+    texts = {1: "oak " * 70_000 + "elm", 2: "oak " * 65_535 + "elm " * 3, 3: "ash elm", 4: "yew"}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    queries = spark.createDataFrame([(9, "oak elm"), (9, "oak elm"), (9, "elm")], "query_id long, text string")
+    found = operator.top_matches(operator.build_index(documents), queries, 3).orderBy("rank").collect()
+    assert [(-round(row.score, 6), row.doc_id) for row in found] == plain_search(texts, "oak elm", 3)
