@@ -1,20 +1,21 @@
 """Licence notices in text, by family.
 
 A paragraph that speaks of licensing at all is classified by a sparse logistic
-regression on its words and word pairs. "unknown" is a class of its own, trained
-on other text and on notices with most words missing; a family is only believed
-above the chance that held-out unknown paragraphs reach. The prediction counts
-if the paragraph also has most word pairs of one of the family's templates.
-Licences that are called by name or SPDX identifier need neither.
+regression on its words, its word pairs and the licence names in it. "unknown" is a
+class of its own, trained on other text and on notices with most words missing; a
+family is only believed if its chance against that class is above what held-out
+unknown paragraphs reach. A template must confirm it: the paragraph calls the
+licence by name or SPDX identifier, or has most word pairs of one of its notices.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,7 +62,7 @@ def _called(name: str) -> str:
     return rf"SPDX-License-Identifier:.*(?<![\w.-]){name}(?![\w.-])|\b{name}[ -]Licen[cs]|\bunder (?:the )?{name}(?=\W*$|[.,;:)]| (?:and|or|terms)\b)"
 
 
-#: Family and pattern of the names and SPDX identifiers that tell a licence without its text.
+#: Family and pattern of the names and SPDX identifiers that can stand for a licence's text.
 NAMES = (
     ("AGPL-3.0", rf"\b(?:AGPL|Affero General Public Licen[cs]e){_V}3(?!\d)"),
     ("Apache-2.0", rf"\bApache{_LICENSE}{_V}2(?:\.0)?(?![\d.]*\d)"),
@@ -78,9 +79,14 @@ NAMES = (
     ("Unlicense", r"\bUnlicense\b"),
 )
 #: Classes of the regression.
-FAMILIES = (UNKNOWN, *sorted({family for family, _ in TEMPLATES}))
+FAMILIES = (UNKNOWN, *sorted({family for family, _ in (*TEMPLATES, *NAMES)}))
+#: How a licence is called in the training text, and names that tell none.
+_CALLS = ("SPDX-License-Identifier: {}", "under the {} license", "Distributed under {}.")
+_NO_NAMES = ("Proprietary", "same", "GPL", "Apache", "author's")
 _VARIANTS, _HELD_OUT = 50, 10
 _FEATURES = 1 << 13
+#: A name's value as a feature, where a word has 1, so that the regression prefers it to the words around it.
+_NAME_VALUE = 4.0
 
 
 def paragraphs(text: Column) -> Column:
@@ -128,31 +134,59 @@ class LicenseModel:
     least: float
 
 
-def _hashed(rows: DataFrame) -> DataFrame:
-    return HashingTF(inputCol="grams", outputCol="features", numFeatures=_FEATURES, binary=True).transform(rows)
+def _vectors(rows: DataFrame) -> DataFrame:
+    """Add ``grams``, the families ``named`` in ``text`` and the regression's ``features``."""
+    matches = [F.when(F.col("text").rlike(f"(?i){name}"), F.lit(family)) for family, name in NAMES]
+    rows = rows.withColumn("grams", _grams(F.col("text"))).withColumn("named", F.array_compact(F.array(*matches)))
+    rows = rows.withColumn("names", array_to_vector(F.array(*(F.when(F.array_contains("named", family), _NAME_VALUE).otherwise(0.0) for family, _ in NAMES))))
+    rows = VectorSizeHint(inputCol="names", size=len(NAMES), handleInvalid="optimistic").transform(rows)
+    hashed = HashingTF(inputCol="grams", outputCol="hashed", numFeatures=_FEATURES, binary=True).transform(rows)
+    return VectorAssembler(inputCols=["hashed", "names"], outputCol="features").transform(hashed).drop("hashed", "names")
+
+
+def _spellings(family: str) -> set[str]:
+    """Ways to write a licence's identifier, such as GPL-3.0, GPL 3.0, GPLv3 and GPL version 3."""
+    return {family, family.replace("-", " "), *(re.sub(r"-(\d)\.0$", rf"{sign}\1", family) for sign in ("v", " version "))}
+
+
+def _odds(chances: Column) -> Column:
+    """Chance of each class if only it and "unknown" were possible."""
+    return F.transform(chances, lambda chance: chance / (chance + chances[0]))
 
 
 def train_licenses(documents: DataFrame, sampled: int = 2_000) -> LicenseModel:
-    """Train on ``TEMPLATES`` with words left out, and on paragraphs of about ``sampled`` documents.
+    """Train on notices and names with words left out, and on paragraphs of about ``sampled`` documents.
 
-    Of each template's variants, some lose a tenth of their words and keep their
-    family, the others lose two thirds and become unknown.
+    Of each notice's variants, some lose a tenth of their words and keep their family, the
+    others lose two thirds and become unknown unless a name is left. Some of the former
+    stand in a paragraph of other text.
     """
     spark = documents.sparkSession
     require_checkpoint_dir(spark)
-    variants = spark.createDataFrame(TEMPLATES, "family string, text string").select("family", "text", F.explode(F.sequence(F.lit(1), F.lit(_VARIANTS))).alias("variant"))
+    called = [(family, call.format(name)) for family in FAMILIES[1:] for name in sorted(_spellings(family)) for call in _CALLS]
+    unnamed = [(UNKNOWN, call.format(name)) for name in _NO_NAMES for call in _CALLS]
+    notices = spark.createDataFrame([*((*row, False) for row in TEMPLATES), *((*row, True) for row in called + unnamed)], "family string, text string, short boolean")
+    variants = notices.select("*", F.explode(F.sequence(F.lit(1), F.lit(_VARIANTS))).alias("variant"))
     cut = F.col("variant") % 2 == 0
-    dropped = F.when(cut, 66).otherwise(10)
-    kept = F.filter(F.split("text", " "), lambda word, i: F.pmod(F.hash(word, i, "variant", "family"), F.lit(100)) >= dropped)
-    notices = variants.select(F.when(cut, UNKNOWN).otherwise(F.col("family")).alias("family"), F.array_join(kept, " ").alias("text"), "variant")
+    kept = F.filter(F.split("text", " "), lambda word, i: F.pmod(F.hash(word, i, "variant", "family"), F.lit(100)) >= F.when(cut, 66).otherwise(10))
+    # The few words around a name are all needed.
+    notice = F.when(F.col("short"), F.col("text")).otherwise(F.array_join(kept, " "))
     plain = about(documents.select("text"), sampled).select(F.explode(paragraphs(F.col("text"))).alias("text")).where(~F.col("text").rlike(CUE))
-    others = plain.select(F.lit(UNKNOWN).alias("family"), "text", F.pmod(F.hash("text"), F.lit(_VARIANTS)).alias("variant"))
+    others = plain.select(F.lit(UNKNOWN).alias("family"), "text", F.pmod(F.hash("text"), F.lit(_VARIANTS)).alias("variant")).checkpoint()
+    around = others.groupBy((F.col("variant") + 1).alias("variant")).agg(F.min("text").alias("around"))
+    placed = variants.select(F.when(cut & ~F.col("short"), UNKNOWN).otherwise(F.col("family")).alias("family"), notice.alias("text"), "variant", "short")
+    placed = placed.join(F.broadcast(around), "variant", "left")  # at most one row per variant
+    inside = F.when(F.col("variant") % 4 == 1, F.concat_ws(" ", "around", "text")).when(F.col("variant") % 4 == 2, F.concat_ws(" ", "text", "around")).otherwise(F.col("text"))
+    rows = _vectors(placed.select("family", inside.alias("text"), "variant", "short").union(others.withColumn("short", F.lit(False))))
+    # Not every spelling is a name, and a name may be left in a notice that lost most words.
+    rows = rows.where(F.when(F.col("family") == UNKNOWN, F.size("named") == 0).otherwise(~F.col("short") | F.array_contains("named", F.col("family"))))
     label = (F.array_position(F.array(*map(F.lit, FAMILIES)), F.col("family")) - 1).cast("double")
-    rows = _hashed(notices.union(others).select(label.alias("label"), _grams(F.col("text")).alias("grams"), "variant")).drop("grams").coalesce(4).checkpoint()
+    rows = rows.select(label.alias("label"), "features", "variant").coalesce(4).checkpoint()
     fit = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=50, standardization=False)
     regression = fit.fit(rows.where(F.col("variant") <= _VARIANTS - _HELD_OUT))
     held_out = regression.transform(rows.where((F.col("variant") > _VARIANTS - _HELD_OUT) & (F.col("label") == 0)))
-    reached = held_out.agg(F.percentile(1 - vector_to_array("probability")[0], 0.99)).first()[0]
+    best = F.array_max(F.slice(_odds(vector_to_array("probability")), 2, len(FAMILIES)))
+    reached = held_out.agg(F.percentile(best, 0.99)).first()[0]
     return LicenseModel(regression, min(0.9, max(0.5, reached or 0.0)))
 
 
@@ -161,22 +195,25 @@ def find_licenses(documents: DataFrame, model: LicenseModel, template_share: flo
 
     A paragraph that names several licences has a row for each.
 
-    ``doc_id, paragraph`` (from 0), ``text, family, chance, template_share``:
-    family is "unknown" unless a name tells it or regression and template agree. Null texts have no
-    paragraphs; repeated rows give repeated results; further columns are left
-    out; an empty table gives an empty result.
+    ``doc_id, paragraph`` (from 0), ``text, family, chance, template_share``: family is
+    "unknown" unless regression and template agree; chance is that of the family
+    against "unknown", or of "unknown" itself. Null texts have no paragraphs; repeated rows give
+    repeated results; further columns are left out; an empty table gives an empty result.
     """
     lines = documents.where(F.col("text").rlike(CUE)).select("doc_id", F.posexplode(paragraphs(F.col("text"))).alias("paragraph", "text"))
-    rows = _hashed(lines.where(F.col("text").rlike(CUE)).withColumn("grams", _grams(F.col("text"))))
-    scored = model.regression.transform(rows).withColumn("chances", vector_to_array("probability"))
-    scored = scored.withColumn("predicted", F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("prediction").cast("int") + 1))
+    scored = model.regression.transform(_vectors(lines.where(F.col("text").rlike(CUE)))).withColumn("chances", vector_to_array("probability"))
+    scored = scored.withColumn("odds", _odds(F.col("chances")))
+    classes = F.array(*map(F.lit, FAMILIES))
+    best = F.array_position("odds", F.array_max(F.slice("odds", 2, len(FAMILIES)))).cast("int")
+    scored = scored.withColumn("predicted", F.element_at(classes, best))
     texts = F.array(*(F.struct(F.lit(family).alias("family"), _pairs(_words(F.lit(text))).alias("pairs")) for family, text in TEMPLATES))
     own = F.filter(texts, lambda template: template["family"] == F.col("predicted"))
     shares = F.transform(own, lambda template: F.size(F.array_intersect(template["pairs"], F.col("grams"))) / F.size(template["pairs"]))
     scored = scored.withColumn("template_share", F.coalesce(F.array_max(shares), F.lit(0.0)))
-    believed = (1 - F.col("chances")[0] >= model.least) & (F.col("template_share") >= template_share)
-    chance = F.get("chances", F.col("prediction").cast("int"))
-    named = F.array_compact(F.array(*(F.when(F.col("text").rlike(f"(?i){name}"), F.lit(family)) for family, name in NAMES)))
-    told = F.when(believed, F.col("predicted")).otherwise(UNKNOWN)
-    families = F.when(F.size(named) > 0, named).otherwise(F.array(told))
-    return scored.select("doc_id", "paragraph", "text", F.explode(families).alias("family"), chance.alias("chance"), "template_share")
+    noticed = F.when(F.col("template_share") >= template_share, F.array("predicted")).otherwise(F.array().cast("array<string>"))
+    confirmed = F.when(F.size("named") > 0, F.col("named")).otherwise(noticed)
+    entries = F.transform(confirmed, lambda family: F.struct(family.alias("family"), F.get("odds", (F.array_position(classes, family) - 1).cast("int")).alias("chance")))
+    believed = F.filter(entries, lambda entry: entry["chance"] >= model.least)
+    unknown = F.array(F.struct(F.lit(UNKNOWN).alias("family"), F.col("chances")[0].alias("chance")))
+    found = F.when(F.size(believed) > 0, believed).otherwise(unknown)
+    return scored.select("doc_id", "paragraph", "text", F.inline(found), "template_share")

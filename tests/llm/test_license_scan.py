@@ -1,4 +1,5 @@
 import textwrap
+from dataclasses import replace
 
 from strewnfield.llm.license_scan import find_licenses, train_licenses
 
@@ -57,3 +58,13 @@ def test_licences_are_known_by_name(spark):
     documents = spark.createDataFrame([(text, text) for text in texts], "doc_id string, text string")
     found = find_licenses(documents, train_licenses(documents)).collect()
     assert {text: {row.family for row in found if row.doc_id == text} for text in texts} == texts
+
+
+def test_the_model_decides_about_names_too(spark, odd_documents):
+    prose = "The old mill stood by the river and its wheel turned slowly while the children played. " * 4
+    texts = [("alone", "Released under the MIT License"), ("within", f"{prose}Released under the MIT License. {prose}"), ("own", "Apache-2.0")]
+    documents = spark.createDataFrame(texts, "doc_id string, text string")
+    model = train_licenses(odd_documents.select("text").union(spark.createDataFrame([(prose,)], "text string")))
+    assert {(row.doc_id, row.family) for row in find_licenses(documents, model).collect()} == {("alone", "MIT"), ("within", "MIT"), ("own", "Apache-2.0")}
+    strict = find_licenses(documents, replace(model, least=1.1)).collect()
+    assert {row.family for row in strict} == {"unknown"}
