@@ -182,7 +182,7 @@ def train_licenses(documents: DataFrame, sampled: int = 2_000) -> LicenseModel:
     rows = rows.where(F.when(F.col("family") == UNKNOWN, F.size("named") == 0).otherwise(~F.col("short") | F.array_contains("named", F.col("family"))))
     label = (F.array_position(F.array(*map(F.lit, FAMILIES)), F.col("family")) - 1).cast("double")
     rows = rows.select(label.alias("label"), "features", "variant").coalesce(4).checkpoint()
-    fit = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=50, standardization=False)
+    fit = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=20, standardization=False)
     regression = fit.fit(rows.where(F.col("variant") <= _VARIANTS - _HELD_OUT))
     held_out = regression.transform(rows.where((F.col("variant") > _VARIANTS - _HELD_OUT) & (F.col("label") == 0)))
     best = F.array_max(F.slice(_odds(vector_to_array("probability")), 2, len(FAMILIES)))
