@@ -7,12 +7,13 @@ best are the exact answer.
 
 In a shard, each word's postings are cut into blocks of neighbouring documents
 that know their greatest weight. The sum of these bounds what a block's
-documents can score; blocks are opened from the highest bound down until none
-can reach the k-th best score so far. Words of very many documents would make
-the bounds useless, so their part of the scores is worked out first, for many
-queries in one matrix product.
+documents can score. The blocks with the highest bounds are opened first; of the
+others, only those that can reach the k-th best score found there. Words of very
+many documents would make the bounds useless, so their part of the scores is
+worked out first, in one matrix product.
 
-Queries come in blocks of bounded size, one pass over the index for each.
+Queries come in blocks of bounded size, one pass over the index for each. A
+shard looks up each word of a block once, and answers many queries together.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,10 +34,12 @@ from strewnfield.session import require_checkpoint_dir
 K1, B = 1.2, 0.75
 BLOCK = 8
 #: A word is frequent if it is in more than one in so many of a shard's documents.
-FREQUENT = 32
+FREQUENT = 24
 #: Scores are rounded to so many decimals, so that equal documents tie in every shard.
 DECIMALS = 6
-_SUMS_AT_ONCE = 1 << 21
+#: So many blocks of each query are opened before the others' bounds are compared with the best scores.
+FIRST_BLOCKS = 24
+_SUMS_AT_ONCE = 1 << 19
 #: A shard ends at so many documents or bytes of text.
 SHARD_DOCUMENTS, SHARD_BYTES = 12_000, 64 << 20
 _SIGNS_TO_SPACES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -89,90 +93,114 @@ def _spans(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(begins - np.cumsum(sizes) + sizes, sizes)
 
 
+class Queries(NamedTuple):
+    """Queries as places in one sorted table of all their words, so that each word is looked up once."""
+
+    ids: np.ndarray
+    #: Hashes of the words, in order, and what each is worth.
+    words: np.ndarray
+    worths: np.ndarray
+    #: Words of all queries, one query after the other, and where each query begins and the last one ends.
+    places: np.ndarray
+    begins: np.ndarray
+
+
 class Shard:
-    """An index that is ready to be searched, given the corpus's mean length."""
+    """An index that is ready to be searched for some queries, given the corpus's mean length."""
 
-    def __init__(self, row: dict[str, bytes], mean_length: float) -> None:
+    def __init__(self, row: dict[str, bytes], mean_length: float, queries: Queries) -> None:
+        self.queries = queries
         self.doc_ids = np.frombuffer(row["doc_ids"], "i8")
         lengths = np.frombuffer(row["lengths"], "i4")
-        self.terms = np.frombuffer(row["terms"], "i8")
-        self.offsets = np.frombuffer(row["offsets"], "u4").astype("i8")
+        terms = np.frombuffer(row["terms"], "i8")
+        offsets = np.frombuffer(row["offsets"], "u4").astype("i8")
         self.documents = np.frombuffer(row["documents"], "u2").astype("i8")
         counts = np.frombuffer(row["counts"], "u4").astype("f8")
+        sizes = np.diff(offsets)
+
+        # Words that the shard lacks stand for one more term, without postings.
+        at = np.searchsorted(queries.words, terms)
+        asked = np.flatnonzero(np.append(queries.words, 0)[at] == terms)
+        asked = asked[at[asked] < len(queries.words)]
+        self.term_of = np.full(len(queries.words), len(terms))
+        self.term_of[at[asked]] = asked
+        worths = np.zeros(len(terms))
+        worths[asked] = queries.worths[at[asked]]
         norm = K1 * (1 - B + B * lengths / mean_length)
-        self.weights = counts * (K1 + 1) / (counts + norm[self.documents])
+        self.weights = counts * (K1 + 1) / (counts + norm[self.documents]) * np.repeat(worths, sizes)
+
         # Blocks of postings: where they begin, their document block, their greatest weight.
         blocks = self.documents // BLOCK
         first = np.ones(len(blocks), bool)
         first[1:] = blocks[1:] != blocks[:-1]
-        first[self.offsets[:-1]] = True
+        first[offsets[:-1]] = True
         begins = np.flatnonzero(first)
         self.block_ends = np.append(begins, len(blocks))
         self.block_of = blocks[begins]
         self.block_most = np.maximum.reduceat(self.weights, begins) if len(begins) else self.weights
-        self.block_offsets = np.searchsorted(begins, self.offsets)
+        self.block_offsets = np.searchsorted(begins, np.append(offsets, offsets[-1]))
 
-        sizes = np.diff(self.offsets)
-        frequent = np.flatnonzero(sizes * FREQUENT > len(lengths))
-        self.frequent_row = np.full(len(sizes), -1)
+        frequent = np.flatnonzero((sizes * FREQUENT > len(lengths)) & (worths > 0))
+        self.frequent_row = np.full(len(sizes) + 1, -1)
         self.frequent_row[frequent] = np.arange(len(frequent))
-        self.frequent = np.zeros((len(frequent), len(lengths)))
+        self.n_blocks = -(-len(lengths) // BLOCK)
+        self.frequent = np.zeros((len(frequent), self.n_blocks * BLOCK))
         for row, term in zip(self.frequent, frequent):
-            span = slice(self.offsets[term], self.offsets[term + 1])
+            span = slice(offsets[term], offsets[term + 1])
             row[self.documents[span]] = self.weights[span]
 
-    def search(self, queries: Sequence[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query (word hashes and worths), ids and scores of the k best documents.
+    def search(self, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Query ids, document ids and scores of the k best documents of each query.
 
-        Only documents that share a word count; the best come first, then the
-        smaller id.
+        Only documents that share a word count; equal scores go to the smaller ids.
         """
         at_once = max(1, _SUMS_AT_ONCE // len(self.doc_ids))
-        for begin in range(0, len(queries), at_once):
-            part = queries[begin : begin + at_once]
-            asked, rare = np.zeros((len(part), len(self.frequent))), []
-            for row, (terms, worth) in zip(asked, part):
-                at = np.minimum(np.searchsorted(self.terms, terms), max(0, len(self.terms) - 1))
-                known = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
-                at, worth = at[known], worth[known]
-                dense = self.frequent_row[at]
-                row[dense[dense >= 0]] = worth[dense >= 0]
-                rare.append((at[dense < 0], worth[dense < 0]))
-            for sums, (at, worth) in zip(asked @ self.frequent, rare):
-                yield self._best(sums, at, worth, k)
-
-    def _best(self, sums: np.ndarray, at: np.ndarray, worth: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k best documents, given each one's score from frequent words and the other words."""
-        begins, ends = self.block_offsets[at], self.block_offsets[at + 1]
-        postings = _spans(begins, ends)
-        post_worth = np.repeat(worth, ends - begins)
-        post_block = self.block_of[postings]
-        bounds = np.maximum.reduceat(sums, np.arange(0, len(sums), BLOCK))
-        bounds = bounds + np.bincount(post_block, self.block_most[postings] * post_worth, len(bounds))
+        for begin in range(0, len(self.queries.ids), at_once):
+            yield self._best(begin, min(begin + at_once, len(self.queries.ids)), k)
+
+    def _best(self, begin: int, end: int, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The k best documents of a few queries, which are worked out together."""
+        begins, n_queries = self.queries.begins[begin : end + 1], end - begin
+        number = np.repeat(np.arange(n_queries), np.diff(begins))
+        terms = self.term_of[self.queries.places[begins[0] : begins[-1]]]
+        dense = self.frequent_row[terms]
+        asked = np.zeros((n_queries, len(self.frequent)))
+        asked[number[dense >= 0], dense[dense >= 0]] = 1
+        sums = asked @ self.frequent
+        most = np.maximum.reduce([sums[:, i::BLOCK] for i in range(BLOCK)]).ravel()
+        sums = sums.reshape(-1, BLOCK)
+
+        # Blocks of all queries are numbered through, query by query.
+        number, terms = number[dense < 0], terms[dense < 0]
+        starts, stops = self.block_offsets[terms], self.block_offsets[terms + 1]
+        postings = _spans(starts, stops)
+        post_block = np.repeat(number * self.n_blocks, stops - starts) + self.block_of[postings]
+        bounds = most + np.bincount(post_block, self.block_most[postings], len(most))
         bounds += 10.0**-DECIMALS * (bounds > 0)
-        order = np.argsort(-bounds, kind="stable")
-        best_docs, best, opened, step = np.empty(0, "i8"), np.empty(0), 0, 8
-        while opened < len(order):
-            chosen = order[opened : opened + step]
-            chosen = chosen[bounds[chosen] >= best[-1]] if len(best) == k else chosen[bounds[chosen] > 0]
-            if not len(chosen):
-                break
-            opened, step = opened + step, 4 * step
-            is_open = np.zeros(len(bounds), bool)
-            is_open[chosen] = True
-            inside = is_open[post_block]
+
+        def scores(is_open: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Numbers of the open blocks, and their documents' scores."""
+            opened, inside = np.flatnonzero(is_open), np.flatnonzero(is_open[post_block])
+            place = np.cumsum(is_open) - 1
             starts, stops = self.block_ends[postings[inside]], self.block_ends[postings[inside] + 1]
             rows = _spans(starts, stops)
-            scores = sums + np.bincount(self.documents[rows], self.weights[rows] * np.repeat(post_worth[inside], stops - starts), len(sums))
-            found = np.flatnonzero(np.repeat(is_open, BLOCK)[: len(sums)] & (scores > 0))
-            scores = np.round(scores[found], DECIMALS)
-            if len(found) > k:
-                enough = scores >= np.partition(scores, -k)[-k]
-                found, scores = found[enough], scores[enough]
-            docs, scores = np.concatenate([best_docs, found]), np.concatenate([best, scores])
-            rank = np.lexsort((self.doc_ids[docs], -scores))[:k]
-            best_docs, best = docs[rank], scores[rank]
-        return self.doc_ids[best_docs], best
+            cells = np.repeat(place[post_block[inside]] * BLOCK, stops - starts) + self.documents[rows] % BLOCK
+            return opened, sums[opened] + np.bincount(cells, self.weights[rows], len(opened) * BLOCK).reshape(-1, BLOCK)
+
+        # The blocks with the highest bounds show what score a document needs at least.
+        n_first = min(self.n_blocks, FIRST_BLOCKS + k // BLOCK)
+        is_first = np.zeros((n_queries, self.n_blocks), bool)
+        np.put_along_axis(is_first, np.argpartition(bounds.reshape(n_queries, -1), -n_first)[:, -n_first:], True, axis=1)
+        reached = scores(is_first.ravel())[1].reshape(n_queries, -1)
+        needed = np.partition(reached, -k)[:, -k] - 10.0**-DECIMALS if reached.shape[1] >= k else np.zeros(n_queries)
+        opened, found = scores((bounds > 0) & (bounds >= np.repeat(needed, self.n_blocks)))
+        block, place = np.nonzero((found > 0) & (found >= needed[opened // self.n_blocks, None]))
+        query, documents = np.divmod(opened[block] * BLOCK + place, self.n_blocks * BLOCK)
+        doc_ids, best = self.doc_ids[documents], np.round(found[block, place], DECIMALS)
+        order = np.lexsort((doc_ids, -best, query))
+        query = query[order]
+        chosen = np.arange(len(query)) - np.searchsorted(query, query) < k
+        return self.queries.ids[begin + query[chosen]], doc_ids[order[chosen]], best[order[chosen]]
 
 
 class SearchIndex(NamedTuple):
@@ -218,7 +246,15 @@ def _weighted_queries(index: SearchIndex, queries: DataFrame) -> DataFrame:
     return asked.join(held, "term").groupBy("query_id").agg(F.sort_array(F.collect_set(F.struct("term", worth.alias("worth")))).alias("terms"))
 
 
-def top_matches(index: SearchIndex, queries: DataFrame, k: int, queries_at_once: int = 3_000) -> DataFrame:
+def _gathered(rows: DataFrame) -> Queries:
+    """A block of weighted queries in the driver's memory."""
+    ids, terms, worths = rows.select("query_id", "terms.term", "terms.worth").toArrow().combine_chunks().columns
+    words, first, places = np.unique(pc.list_flatten(terms).to_numpy(), return_index=True, return_inverse=True)
+    begins = np.append(0, np.cumsum(pc.list_value_length(terms).to_numpy()))
+    return Queries(ids.to_numpy(), words, pc.list_flatten(worths).to_numpy()[first], places.astype("i4"), begins)
+
+
+def top_matches(index: SearchIndex, queries: DataFrame, k: int, queries_at_once: int = 8_000) -> DataFrame:
     """The k best documents for each query (``query_id, text``).
 
     Returns ``query_id, rank`` (from 1), ``doc_id, score``. Each distinct word of
@@ -231,9 +267,7 @@ def top_matches(index: SearchIndex, queries: DataFrame, k: int, queries_at_once:
     blocks = max(1, math.ceil(asked.count() / queries_at_once))
     for number in range(blocks):
         rows = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == number)
-        table = rows.select("query_id", "terms.term", "terms.worth").toArrow()
-        block = [(query_id.as_py(), terms.values.to_numpy(), worth.values.to_numpy()) for query_id, terms, worth in zip(*table.columns)]
-        shared = spark.sparkContext.broadcast(block)  # about queries_at_once queries
+        shared = spark.sparkContext.broadcast(_gathered(rows))  # about queries_at_once queries
         _best_of_shards(index, shared, k).write.parquet(f"{folder}/block={number}")
         shared.unpersist()
     return spark.read.parquet(folder).drop("block")
@@ -245,12 +279,7 @@ def _best_of_shards(index: SearchIndex, queries, k: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                shard = Shard(row, mean_length)
-                best = shard.search([(terms, worth) for _, terms, worth in queries.value], k)
-                found = [(query_id, *matches) for (query_id, _, _), matches in zip(queries.value, best)]
-                if found:
-                    ids = np.repeat([f[0] for f in found], [len(f[1]) for f in found])
-                    columns = [ids.astype("i8"), np.concatenate([f[1] for f in found]), np.concatenate([f[2] for f in found])]
+                for columns in Shard(row, mean_length, queries.value).search(k):
                     yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["query_id", "doc_id", "score"])
 
     found = index.shards.mapInArrow(search, "query_id long, doc_id long, score double")

@@ -48,3 +48,18 @@ def test_repeated_queries_and_very_frequent_words(spark):
     queries = spark.createDataFrame([(9, "oak elm"), (9, "oak elm"), (9, "elm")], "query_id long, text string")
     found = operator.top_matches(operator.build_index(documents), queries, 3).orderBy("rank").collect()
     assert [(-round(row.score, 6), row.doc_id) for row in found] == plain_search(texts, "oak elm", 3)
+
+
+def test_a_shard_looks_each_word_up_once_for_all_queries(spark):
+    draw = random.Random(8)
+    texts = {i: " ".join(f"w{n}" for n in draw.sample(range(40), 12)) for i in range(90)}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1)
+    index = operator.build_index(documents)
+    asked = operator._weighted_queries(index, documents.select(F.col("doc_id").alias("query_id"), "text"))
+    queries = operator._gathered(asked)
+    found = {}
+    for columns in operator.Shard(index.shards.first().asDict(), index.mean_length, queries).search(4):
+        for query_id, doc_id, score in zip(*(column.tolist() for column in columns)):
+            found.setdefault(query_id, []).append((-score, doc_id))
+    assert len(queries.words) == 40
+    assert found == {i: plain_search(texts, text, 4) for i, text in texts.items()}
