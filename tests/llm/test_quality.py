@@ -1,8 +1,9 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from strewnfield.llm.quality import ACCEPT, accepted_documents, train_quality
+from strewnfield.llm.quality import ACCEPT, accepted_documents, fit_preferences, train_quality
 
 
 def text_of(draw, kind):
@@ -31,3 +32,16 @@ def test_held_out_documents_are_told_apart(spark, odd_documents, no_documents):
 def test_without_labels_all_documents_are_accepted(spark, odd_documents):
     model = train_quality(odd_documents, spark.createDataFrame([(6, 1)], "doc_id long, quality int"))
     assert accepted_documents(odd_documents, model).count() == 10
+
+
+def test_weights_and_cut_are_those_of_all_pairs(spark):
+    draw = np.random.Generator(np.random.PCG64(5))
+    quality = (draw.random(700) < 0.6).astype(int)
+    x = np.clip(draw.random((700, 10)) + 0.2 * quality[:, None] * (np.arange(10) < 3), 0, 1)
+    known = spark.createDataFrame([(int(q), row.tolist()) for q, row in zip(quality, x)], "quality int, x array<double>")
+    model = fit_preferences(known)
+    weights, good, bad = np.array(model.weights), x[quality == 1], x[quality == 0]
+    doubt = 1 / (1 + np.exp((good @ weights)[:, None] - bad @ weights))
+    slope = (doubt.sum(1) @ good - doubt.sum(0) @ bad) / doubt.size - 1e-5 * weights
+    assert np.abs(slope).max() < 1e-5
+    assert (x @ weights < model.cut).sum() == len(bad)
