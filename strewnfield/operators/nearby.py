@@ -77,7 +77,7 @@ def nearby_cells(points: DataFrame, reach: float) -> tuple[DataFrame, DataFrame]
 
     kinds = placed.select("top", "kind").distinct()
     open_pairs = _adjacent(_boxes(placed, edge).join(kinds, "top"), reach).checkpoint()
-    links, halvings = [], 0
+    links, halvings, rest = [], 0, placed
     while not open_pairs.isEmpty():
         near = _farthest("a_box", "b_box") <= reach * reach
         if halvings == _MOST_HALVINGS:
@@ -86,7 +86,9 @@ def nearby_cells(points: DataFrame, reach: float) -> tuple[DataFrame, DataFrame]
         halvings += 1
         undecided = open_pairs.join(links[-1], ["a", "b"], "left_anti").select("a", "b", "a_part", "b_part")
         involved = undecided.select(F.explode(F.array("a", "b")).alias("top")).distinct()
-        halves = _boxes(placed.join(involved, "top", "left_semi"), edge / 2**halvings)
+        # Cells that are settled stay so: later steps needn't read their points.
+        rest = rest.join(involved, "top", "left_semi").select("top", *_AXES).checkpoint()
+        halves = _boxes(rest, edge / 2**halvings)
         whole = F.struct(*(F.floor(F.col(f"part.{axis}") / 2).alias(axis) for axis in _AXES))
         for side in ("a", "b"):
             named = halves.select(F.col("top").alias(side), whole.alias(f"{side}_part"), F.col("part").alias(f"{side}_half"), F.col("box").alias(f"{side}_box"))

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from strewnfield.operators import nearby
 from strewnfield.plans.pairing import paired_landings
 
 SCHEMA = "id long, recclass string, reclat double, reclong double"
@@ -61,3 +62,19 @@ def test_two_crowded_places_just_too_far_apart(spark):
 
 def test_no_landings(spark):
     assert paired_landings(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_points_of_settled_cells_are_not_read_again(spark, monkeypatch):
+    plans = []
+
+    def boxes(points, edge):
+        plans.append(points._jdf.queryExecution().optimizedPlan().toString())
+        return _boxes(points, edge)
+
+    _boxes = nearby._boxes
+    monkeypatch.setattr(nearby, "_boxes", boxes)
+    rows = [(i, "L6", x, 0.1, 0.1) for i, x in enumerate([0.0, 0.5, 1.2, 1.6, 90.2, 90.3])]
+    cells, links = nearby.nearby_cells(spark.createDataFrame(rows, "id long, kind string, x double, y double, z double"), 1.0)
+    assert {tuple(row) for row in links.distinct().collect()} == {(0, 2)}
+    assert {row.id: row.top for row in cells.collect()} == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4, 5: 4}
+    assert len(plans) > 1 and not any("Join" in plan for plan in plans)
