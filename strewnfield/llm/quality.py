@@ -147,21 +147,30 @@ def fit_preferences(known: DataFrame, penalty: float = 1e-5) -> PreferenceModel:
     return PreferenceModel(tuple(map(float, weights)), float(np.mean(around)))
 
 
-def train_quality(documents: DataFrame, labels: DataFrame) -> PreferenceModel:
-    """Learn from all ``labels`` (``doc_id, quality`` 0 or 1) of ``documents`` (``doc_id, text``).
+def labelled_statistics(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``quality`` and text statistics ``x`` of all documents that have a label.
 
-    Labels without an id, a quality or a document do not count. The driver receives
-    only sums, however many labels there are.
+    Texts are summed up where they are read, so that the join moves ten numbers per
+    document however many labels there are.
     """
-    require_checkpoint_dir(documents.sparkSession)
 
     @F.arrow_udf("array<double>")
     def statistics(texts: pa.Array) -> pa.Array:
         return pa.array([text_statistics(text.as_py() or "") for text in texts], pa.list_(pa.float64()))
 
     labelled = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select("doc_id", "quality")
-    known = documents.select("doc_id", "text").join(labelled, "doc_id")
-    return fit_preferences(known.select("quality", statistics("text").alias("x")).checkpoint())
+    described = documents.where("doc_id IS NOT NULL").select("doc_id", statistics("text").alias("x"))
+    return described.join(labelled, "doc_id").select("quality", "x")
+
+
+def train_quality(documents: DataFrame, labels: DataFrame) -> PreferenceModel:
+    """Learn from all ``labels`` (``doc_id, quality`` 0 or 1) of ``documents`` (``doc_id, text``).
+
+    Labels without an id, a quality or a document do not count. The driver receives
+    only sums, however many labels there are.
+    """
+    require_checkpoint_dir(documents.sparkSession)
+    return fit_preferences(labelled_statistics(documents, labels).checkpoint())
 
 
 def accepted_documents(documents: DataFrame, model: PreferenceModel) -> DataFrame:

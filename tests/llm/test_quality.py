@@ -3,7 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from strewnfield.llm.quality import ACCEPT, accepted_documents, fit_preferences, train_quality
+from strewnfield.llm.quality import ACCEPT, accepted_documents, fit_preferences, labelled_statistics, train_quality
 
 
 def text_of(draw, kind):
@@ -45,3 +45,11 @@ def test_weights_and_cut_are_those_of_all_pairs(spark):
     slope = (doubt.sum(1) @ good - doubt.sum(0) @ bad) / doubt.size - 1e-5 * weights
     assert np.abs(slope).max() < 1e-5
     assert (x @ weights < model.cut).sum() == len(bad)
+
+
+def test_texts_are_summed_up_before_the_join(spark):
+    rows = spark.createDataFrame([(1, "one two", 1), (2, None, 0), (None, "three", 1)], "doc_id long, text string, quality int")
+    known = labelled_statistics(rows, rows)
+    assert sorted((row.quality, len(row.x)) for row in known.collect()) == [(0, 10), (1, 10)]
+    plan = known._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("ArrowEvalPython")  # from the last step to the first
