@@ -3,6 +3,7 @@
 import os
 
 from strewnfield.__main__ import main
+from strewnfield.plans.report_job import write_report_of_folder
 
 
 def _write(path, *lines):
@@ -33,6 +34,14 @@ def test_one_report_of_a_folder(spark, scratch_dir, capsys):
     assert main(["report", "report_count_by_class", exports, f"{out}/classes", "--files", "3"]) == 1
 
 
+def test_returned_lines_are_those_written(spark, scratch_dir):
+    exports, out = f"{scratch_dir}/exports", f"{scratch_dir}/out"
+    _write(f"{exports}/a.csv", "Ash,1,Valid,L6,1400,Fell,1990", "Elm,2,Valid,H5,1500,Fell,1991")
+    lines = write_report_of_folder(spark, "report_count_valid_heavy", exports, out)
+    _write(f"{exports}/a.csv", "Oak,3,Valid,L6,10,Fell,1990", "Fir,4,Valid,H5,1500,Fell,1991")  # a later delivery
+    assert [row.line for row in lines.collect()] == _lines(spark, out)
+
+
 def test_second_stage_of_saved_folders(spark, scratch_dir):
     saved, out = f"{scratch_dir}/saved", f"{scratch_dir}/out"
     _write(f"{saved}/run_id=1/report=class_counts/part-0", "banner", "L6\t3", '"Iron, IAB"\t1', "Total:\t8", "Total:\t4")
