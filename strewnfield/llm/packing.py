@@ -21,7 +21,7 @@ from strewnfield.llm.token_ids import share_tokenizer, worker_encoder
 from strewnfield.session import require_checkpoint_dir
 
 #: Bytes of ids that a task gathers before it hands them to Spark.
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 1 << 20
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -171,22 +171,27 @@ def pack_sequences(pieces: DataFrame, sequence_length: int) -> DataFrame:
     ).checkpoint()
     counts = rows.groupBy("run_length", "part").agg(F.count("*").alias("n")).checkpoint()
     totals = {r["run_length"]: r["n"] for r in counts.groupBy("run_length").agg(F.sum("n").alias("n")).collect()}
-    schema = ", ".join(f"{name} long" for name in Run._fields)
-    runs = spark.createDataFrame([tuple(run) for run in plan_bins(totals, sequence_length)], schema)
+    # An Arrow table reaches the executors without starting Python workers there.
+    plan = zip(*plan_bins(totals, sequence_length)) if totals else [()] * len(Run._fields)
+    runs = spark.createDataFrame(pa.table([pa.array(column, pa.int64()) for column in plan], list(Run._fields)))
 
     earlier_parts = Window.partitionBy("run_length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("run_length", "part", F.coalesce(F.sum("n").over(earlier_parts), F.lit(0)).alias("before"))
     within = F.row_number().over(Window.partitionBy("run_length", "part").orderBy("row")) - 1
-    ranked = rows.withColumn("within", within).join(before, ["run_length", "part"])
-    ranked = ranked.select("kept", "run_length", (F.col("before") + F.col("within")).alias("rank"))
+    ranked = rows.select("row", "run_length", "part", within.alias("within")).join(before, ["run_length", "part"])
+    ranked = ranked.select("row", "run_length", (F.col("before") + F.col("within")).alias("rank"))
     # The runs are bounded by the sequence length: a few thousand rows at any corpus size.
     placed = ranked.join(
         F.broadcast(runs.withColumnRenamed("run_length", "of_length")),
         (F.col("run_length") == F.col("of_length")) & (F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("end_rank")),
     )
     nth = F.col("rank") - F.col("first_rank")
-    return placed.select(
-        "kept.*",
+    places = placed.select(
+        "row",
         (F.col("first_bin") + F.floor(nth / F.col("per_bin"))).alias("sequence_id"),
         (F.col("filled") + nth % F.col("per_bin") * F.col("run_length")).alias("offset"),
     )
+    # Only numbers are sorted by length. Token ids in that order would swell the pages of a
+    # Parquet writer, which expects the next rows to be about as long as the last ones.
+    # A merge join returns them in their first order.
+    return rows.select("row", "kept").join(places.hint("merge"), "row").select("kept.*", "sequence_id", "offset")

@@ -2,6 +2,7 @@ import random
 from array import array
 from collections import Counter
 
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from strewnfield.llm.packing import pack_sequences, plan_bins, token_pieces
@@ -49,3 +50,14 @@ def test_sequences_have_no_gaps_and_hold_every_token(odd_documents, odd_rows, to
 
 def test_an_empty_table_gives_no_sequences(no_documents, tokenizer_path):
     assert pack_sequences(token_pieces(no_documents, tokenizer_path, 2, 64), 64).count() == 0
+
+
+def test_long_and_short_pieces_stay_mixed(spark):
+    pieces = spark.range(2000).selectExpr("id", "1 + id * 7919 % 64 AS length")
+    lengths = {}
+    for row in pack_sequences(pieces, 64).withColumn("part", F.spark_partition_id()).collect():
+        lengths.setdefault(row.part, []).append(row.length)
+    assert sum(map(len, lengths.values())) == 2000
+    for found in lengths.values():
+        falls = sum(later < earlier for earlier, later in zip(found, found[1:]))
+        assert falls > len(found) // 4
